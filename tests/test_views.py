@@ -1,0 +1,24 @@
+import pytest
+
+from costlens.plans import jobs
+from costlens.sql import job_sql
+from oracle import assert_same_rows, spark_rows, sql_rows
+
+VIEW_JOBS = [
+    "daily_cost_summary",
+    "monthly_cost_trend",
+    "team_cost_share",
+    "cost_anomalies",
+    "utilization_efficiency",
+    "weekend_vs_weekday",
+    "top_expensive_days",
+]
+
+
+@pytest.mark.parametrize("name", VIEW_JOBS)
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_view_matches_sql(spark, request, name, scale):
+    root = request.getfixturevalue(scale)
+    got = spark_rows(getattr(jobs, name)(spark, root))
+    want = sql_rows(root, job_sql(name))
+    assert_same_rows(got, want)
