@@ -9,9 +9,20 @@ DataFrames and can be reused on any cost table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from costlens.operators import anomalies, views
-from costlens.sources.tables import cost_facts
+from costlens.functions.calendar import with_calendar
+from costlens.operators import anomalies, digest, insights, planning, profile, views
+from costlens.sources.tables import (
+    PLANNED_SPIKES,
+    SEASONAL_FACTORS,
+    TEAM_BUDGETS,
+    TEAM_GROWTH,
+    WEEKDAY_FACTORS,
+    cost_facts,
+    cost_records,
+    read_table,
+)
 
 
 def daily_cost_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -47,3 +58,243 @@ def weekend_vs_weekday(spark: SparkSession, root: str) -> DataFrame:
 def top_expensive_days(spark: SparkSession, root: str) -> DataFrame:
     """The ten costliest usage days."""
     return views.top_expensive_days(cost_facts(spark, root))
+
+
+# ---------------------------------------------------------------- view variants
+
+
+def resource_daily_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend and running total per individual resource."""
+    return views.resource_daily_running_total(cost_facts(spark, root))
+
+
+def team_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per team with month-over-month change."""
+    return views.team_monthly_trend(cost_facts(spark, root))
+
+
+def account_monthly_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per billing account with month-over-month change."""
+    return views.account_monthly_chargeback(cost_facts(spark, root))
+
+
+def category_month_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Newest-month change per category, all teams summed."""
+    return views.category_month_changes(cost_facts(spark, root))
+
+
+def team_cost_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of quarter spend with the quarters of each year kept apart."""
+    return views.team_cost_share_by_year(cost_facts(spark, root))
+
+
+def utilization_efficiency_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Efficiency label of each resource per usage month."""
+    return views.utilization_efficiency_monthly(cost_facts(spark, root))
+
+
+def top_expensive_days_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """Ten costliest days of each team."""
+    return views.top_expensive_days_by_team(cost_facts(spark, root))
+
+
+def calendar_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Weekend flag, month and quarter recomputed from each record's usage date."""
+    recs = cost_records(spark, root).select("record_id", "date")
+    return with_calendar(recs).select("record_id", "date", "is_weekend", "month", "quarter")
+
+
+# ---------------------------------------------------------------- anomalies
+
+
+def resource_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Anomalies against each resource's own baseline."""
+    return anomalies.resource_cost_anomalies(cost_facts(spark, root))
+
+
+def monthly_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Warning and critical anomaly counts per usage month."""
+    found = anomalies.cost_anomalies(cost_facts(spark, root), sort=False)
+    return anomalies.monthly_anomaly_counts(found)
+
+
+def iterative_clean_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Series baselines after repeatedly removing critical outliers."""
+    return anomalies.iterative_clean_baseline(cost_facts(spark, root))
+
+
+# ---------------------------------------------------------------- insights
+
+
+def _trend(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return views.monthly_cost_trend(facts, keys=(*by, "team", "resource_category"))
+
+
+def latest_month_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Newest-month changes as fed to the spend brief."""
+    return insights.latest_month_changes(_trend(cost_facts(spark, root)))
+
+
+def top_critical_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Five costliest critical anomalies."""
+    found = anomalies.cost_anomalies(cost_facts(spark, root), sort=False)
+    return insights.top_critical_anomalies(found)
+
+
+def top_spending_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Three highest-spending teams."""
+    return insights.top_spending_teams(cost_facts(spark, root))
+
+
+def top_overprovisioned(spark: SparkSession, root: str) -> DataFrame:
+    """Three costliest overprovisioned resources."""
+    return insights.top_overprovisioned(views.utilization_efficiency(cost_facts(spark, root)))
+
+
+ACCOUNT = ("billing_account",)
+
+
+def latest_month_changes_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Newest-month changes within each billing account."""
+    facts = cost_facts(spark, root)
+    return insights.latest_month_changes(_trend(facts, ACCOUNT), by=ACCOUNT)
+
+
+def top_critical_anomalies_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Five costliest critical anomalies within each billing account."""
+    found = anomalies.cost_anomalies(cost_facts(spark, root), by=ACCOUNT, sort=False)
+    return insights.top_critical_anomalies(found, by=ACCOUNT)
+
+
+def top_spending_teams_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Three highest-spending teams within each billing account."""
+    return insights.top_spending_teams(cost_facts(spark, root), by=ACCOUNT)
+
+
+def top_overprovisioned_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Three costliest overprovisioned resources within each billing account."""
+    eff = views.utilization_efficiency(cost_facts(spark, root), by=ACCOUNT)
+    return insights.top_overprovisioned(eff, by=ACCOUNT)
+
+
+# ---------------------------------------------------------------- profile and digest
+
+
+def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Raw, anomaly, critical and overprovisioned counts."""
+    facts = cost_facts(spark, root)
+    return profile.load_summary(
+        facts,
+        anomalies.cost_anomalies(facts, sort=False),
+        views.utilization_efficiency(facts),
+    )
+
+
+def team_cost_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, mean, maximum and total record cost per team."""
+    return profile.team_cost_profile(cost_facts(spark, root))
+
+
+def monthly_total_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Total cost per month number."""
+    return profile.monthly_total_spend(cost_facts(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of each table and view rule."""
+    facts = cost_facts(spark, root)
+    return profile.quality_report(
+        facts,
+        views.team_cost_share(facts),
+        anomalies.cost_anomalies(facts, sort=False),
+        views.utilization_efficiency(facts),
+        views.weekend_vs_weekday(facts),
+    )
+
+
+def _digest_inputs(facts: DataFrame, by: tuple[str, ...] = ()) -> tuple[DataFrame, ...]:
+    return (
+        insights.latest_month_changes(_trend(facts, by), by=by),
+        insights.top_spending_teams(facts, by=by),
+        insights.top_critical_anomalies(anomalies.cost_anomalies(facts, by=by, sort=False), by=by),
+        insights.top_overprovisioned(views.utilization_efficiency(facts, by=by), by=by),
+    )
+
+
+def digest_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the spend brief by section and position."""
+    return digest.digest_lines(*_digest_inputs(cost_facts(spark, root)))
+
+
+def build_spend_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The text metrics brief."""
+    return digest.spend_digest(digest.digest_lines(*_digest_inputs(cost_facts(spark, root))))
+
+
+def spend_digest_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """One brief per billing account, from that account's records only."""
+    facts = cost_facts(spark, root)
+    lines = digest.digest_lines(*_digest_inputs(facts, ACCOUNT), by=ACCOUNT)
+    return digest.spend_digest(lines, by=ACCOUNT, groups=facts.select(*ACCOUNT))
+
+
+# ---------------------------------------------------------------- planning
+
+
+def _planning(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
+    return tuple(
+        read_table(spark, root, t)
+        for t in (TEAM_BUDGETS, TEAM_GROWTH, SEASONAL_FACTORS, WEEKDAY_FACTORS, PLANNED_SPIKES)
+    )
+
+
+def event_multiplier(spark: SparkSession, root: str) -> DataFrame:
+    """Planned-event multiplier of every cost record."""
+    recs = cost_records(spark, root).select("record_id", "date", "team", "resource_category")
+    spikes = read_table(spark, root, PLANNED_SPIKES)
+    return planning.with_event_multiplier(recs, spikes)
+
+
+def series_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of 2024-01-01 plus 365 days for every cost series."""
+    return planning.series_calendar(planning.cost_series(cost_records(spark, root)), "2024-01-01", 365)
+
+
+def expected_daily_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily spend per budget row for 365 days from 2024-01-01."""
+    out = planning.expected_cost(*_planning(spark, root), start="2024-01-01", days=365)
+    return out.drop("day_index")
+
+
+PERIOD_START = "2023-01-01"
+PERIOD_DAYS = 731
+
+
+def budget_vs_actual_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly actual against expected spend, 2023-2024."""
+    expected = planning.expected_cost(*_planning(spark, root), start=PERIOD_START, days=PERIOD_DAYS)
+    return planning.budget_vs_actual_monthly(cost_facts(spark, root), expected)
+
+
+def budget_vs_actual_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily actual against expected spend, 2023-2024."""
+    expected = planning.expected_cost(*_planning(spark, root), start=PERIOD_START, days=PERIOD_DAYS)
+    return planning.budget_vs_actual_daily(cost_facts(spark, root), expected)
+
+
+def planned_event_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Spend during each planned event and mean cost inside vs outside it."""
+    return planning.planned_event_impact(cost_facts(spark, root), read_table(spark, root, PLANNED_SPIKES))
+
+
+def planning_tables_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations of the planning tables."""
+    return planning.planning_tables_check(*_planning(spark, root), cost_records(spark, root))
+
+
+def unplanned_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Cost anomalies that no planned event explains."""
+    found = anomalies.cost_anomalies(cost_facts(spark, root), sort=False)
+    tagged = planning.with_event_multiplier(found, read_table(spark, root, PLANNED_SPIKES))
+    out = tagged.where(F.col("event_multiplier") == 1.0).select(*anomalies.ANOMALY_COLUMNS)
+    return out.orderBy(F.col("cost").desc(), *[F.col(c).asc_nulls_last() for c in ("date", "team", "resource_category", "resource_name")])
