@@ -12,8 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.calendar import with_calendar
-from costlens.operators import anomalies, digest, insights, planning, profile, views
+from costlens.operators import (
+    anomalies,
+    approx,
+    calibration,
+    digest,
+    insights,
+    planning,
+    profile,
+    reconcile,
+    records,
+    views,
+)
+from costlens.plans import incremental, refresh
+from costlens.plans.workspace import job_dir, run_label
+from costlens.sources import export, snapshot, validation
+from costlens.sources.csv_load import TABLE_COLUMNS
 from costlens.sources.tables import (
+    COST_EXPORT_LINES,
     PLANNED_SPIKES,
     SEASONAL_FACTORS,
     TEAM_BUDGETS,
@@ -298,3 +314,103 @@ def unplanned_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
     tagged = planning.with_event_multiplier(found, read_table(spark, root, PLANNED_SPIKES))
     out = tagged.where(F.col("event_multiplier") == 1.0).select(*anomalies.ANOMALY_COLUMNS)
     return out.orderBy(F.col("cost").desc(), *[F.col(c).asc_nulls_last() for c in ("date", "team", "resource_category", "resource_name")])
+
+
+# ---------------------------------------------------------------- record versions
+
+
+def current_cost_records(spark: SparkSession, root: str) -> DataFrame:
+    """The latest arrival of every cost record."""
+    return records.current_cost_records(cost_records(spark, root))
+
+
+def duplicate_cost_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Records delivered more than once."""
+    return records.duplicate_cost_rows(cost_records(spark, root))
+
+
+def merge_cost_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the cost records by arrival day into a merge-on-read table."""
+    table_dir = job_dir(spark, "merge_cost_updates", root)
+    return incremental.merge_increments(cost_records(spark, root), table_dir)
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+
+def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate cost percentiles per team and category."""
+    return approx.approx_cost_quantiles(cost_facts(spark, root))
+
+
+def approx_active_resources_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct resources per team and month."""
+    return approx.approx_active_resources_monthly(cost_records(spark, root))
+
+
+def approx_top_resources(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty costliest resources."""
+    return approx.approx_top_resources(cost_facts(spark, root))
+
+
+# ---------------------------------------------------------------- calibration and checks
+
+
+def calibrate_weekday_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday factors relative to Monday from actual costs."""
+    return calibration.calibrate_weekday_factors(cost_facts(spark, root))
+
+
+def calibrate_seasonal_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly factors relative to the overall mean from actual costs."""
+    return calibration.calibrate_seasonal_factors(cost_facts(spark, root))
+
+
+def calibrate_team_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Annual growth per team fitted to daily spend."""
+    return calibration.calibrate_team_growth(cost_facts(spark, root))
+
+
+def reconcile_view_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of the views with the raw table."""
+    return reconcile.reconcile_view_totals(cost_facts(spark, root))
+
+
+# ---------------------------------------------------------------- loads, snapshots, exports
+
+
+def validate_cost_export(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the export lines: load the good ones, quarantine the bad ones."""
+    out = job_dir(spark, "validate_cost_export", root)
+    lines = read_table(spark, root, COST_EXPORT_LINES)
+    return validation.validate_export(lines, f"{out}/cost_table", f"{out}/quarantine")
+
+
+def publish_cost_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the loaded cost table as a new snapshot; per-month counts of what was frozen."""
+    snaps = f"{job_dir(spark, 'snapshots', root)}"
+    version = run_label()
+    snapshot.publish_snapshot(cost_facts(spark, root), snaps, version)
+    return snapshot.snapshot_summary(spark, snaps, version)
+
+
+def export_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a snapshot and export the seven views from it as CSV."""
+    base = job_dir(spark, "export_views", root)
+    version = run_label()
+    snapshot.publish_snapshot(cost_facts(spark, root), f"{base}/snapshots", version)
+    return refresh.export_views(spark, f"{base}/snapshots", version, f"{base}/csv/{version}")
+
+
+def export_cost_records_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cost records as a headed CSV export; the number of lines written."""
+    path = f"{job_dir(spark, 'export_cost_records_csv', root)}/{run_label()}"
+    recs = cost_records(spark, root).select(*TABLE_COLUMNS)
+    written = export.write_csv(recs, path)
+    return spark.createDataFrame([(written,)], "records_written bigint")
+
+
+def nightly_cost_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Reload, snapshot, export and digest; resumable and rerunnable."""
+    run_dir = job_dir(spark, "nightly_cost_refresh", root)
+    return refresh.nightly_refresh(spark, cost_records(spark, root), run_dir)
