@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.calendar import year_month
 from costlens.functions.numeric import CENTS, money_mean, money_sum, round2, with_cents
-from costlens.plans.joins import attach, materialize
+from costlens.plans.joins import attach, broadcast_if_small, materialize
 
 SERIES = ("team", "resource_category")
 SEVERITIES = ("WARNING", "CRITICAL")
@@ -153,9 +153,10 @@ def iterative_clean_baseline(
         *keys, CENTS, "cost"
     )
     on = list(keys)
+    series_count = [0]
 
     def kept_rows(state: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(state), on).where(
+        return rows.join(broadcast_if_small(state, series_count[0]), on).where(
             F.col("cutoff").isNull() | (F.col(CENTS) <= F.col("cutoff"))
         )
 
@@ -166,7 +167,7 @@ def iterative_clean_baseline(
         F.lit(0).alias("passes"),
         F.lit(False).alias("done"),
     )
-    state, _ = materialize(state)
+    state, series_count[0] = materialize(state, cut_lineage=True)
     for _ in range(max_passes):
         active = state.where(~F.col("done"))
         kept = kept_rows(active)
@@ -176,7 +177,7 @@ def iterative_clean_baseline(
             F.stddev_samp("cost").alias("s"),
         )
         removed = (
-            kept.join(F.broadcast(stats), on)
+            kept.join(broadcast_if_small(stats, series_count[0]), on)
             .where(
                 (F.col("k") >= 2)
                 & (F.col("s") > 0)
@@ -193,7 +194,7 @@ def iterative_clean_baseline(
             (F.col("passes") + cut.cast("int")).alias("passes"),
             (F.col("done") | ~cut).alias("done"),
         )
-        nxt, _ = materialize(nxt)
+        nxt, _ = materialize(nxt, cut_lineage=True)
         state.unpersist()
         state = nxt
         if state.where(~F.col("done")).isEmpty():

@@ -5,8 +5,9 @@ means every team or category) and a multiplier.  Instead of testing every
 event against every cost row, the events are expanded to one row per covered
 day and reduced to the largest multiplier per day and key, separately for the
 four wildcard patterns.  Each pattern is then a plain equi-join on
-``(date[, team][, resource_category])``: a hash join against a small,
-size-checked table rather than a nested loop.
+``(date[, team][, resource_category])``: a hash join against a small table
+rather than a nested loop.  The number of (event, day) rows bounds the size
+of every pattern table; they are broadcast when that bound is small.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.calendar import month_start, weekday, year_month
 from costlens.functions.numeric import CENTS, round2, with_cents
-from costlens.plans.joins import attach
+from costlens.plans.joins import broadcast_if_small
 
 # (event team given, event category given) -> join keys besides the date.
 PATTERNS = (
@@ -47,6 +48,12 @@ def event_days(spikes: DataFrame) -> DataFrame:
     )
 
 
+def event_day_count(spikes: DataFrame) -> int:
+    """Number of (event, covered day) rows: an upper bound on every multiplier table."""
+    days = F.when(F.col("end_date") >= F.col("start_date"), F.datediff("end_date", "start_date") + 1)
+    return int(spikes.select(F.coalesce(F.sum(days), F.lit(0))).first()[0])
+
+
 def event_multiplier_tables(spikes: DataFrame) -> list[tuple[tuple[str, ...], DataFrame]]:
     """For each wildcard pattern, the largest multiplier per (day, pattern keys)."""
     days = event_days(spikes)
@@ -75,6 +82,7 @@ def with_event_multiplier(
     only a NULL (wildcard) event key.  The row count is preserved.
     """
     names = {"team": team_col, "resource_category": category_col}
+    bound = event_day_count(spikes)
     out = df
     picked = []
     for i, (keys, table) in enumerate(event_multiplier_tables(spikes)):
@@ -87,7 +95,7 @@ def with_event_multiplier(
         cond = F.col(date_col) == F.col(f"_event_day{i}")
         for k in keys:
             cond = cond & (F.col(names[k]) == F.col(f"_event_{k}{i}"))
-        out = attach(out, renamed, cond, how="left").drop(
+        out = out.join(broadcast_if_small(renamed, bound), cond, "left").drop(
             f"_event_day{i}", *[f"_event_{k}{i}" for k in keys]
         )
         picked.append(F.col(col))
@@ -150,9 +158,12 @@ def expected_cost(
     g = growth.select(F.col("team").alias("_g_team"), F.col("annual_growth"))
     s = seasonal.select(F.col("month").alias("_s_month"), F.col("factor").alias("_seasonal"))
     w = weekdays.select(F.col("weekday").alias("_w_day"), F.col("factor").alias("_weekday_f"))
-    grid = attach(grid, g, F.col("team") == F.col("_g_team"), how="left")
-    grid = attach(grid, s, F.col("_month") == F.col("_s_month"), how="left")
-    grid = attach(grid, w, F.col("_weekday") == F.col("_w_day"), how="left")
+    for table, cond in (
+        (g, F.col("team") == F.col("_g_team")),
+        (s, F.col("_month") == F.col("_s_month")),
+        (w, F.col("_weekday") == F.col("_w_day")),
+    ):
+        grid = grid.join(broadcast_if_small(table, table.count()), cond, "left")
     grid = with_event_multiplier(grid, spikes)
     growth_v = _required(F.col("annual_growth"), "team without a growth row")
     seasonal_v = _required(F.col("_seasonal"), "month without a seasonal factor")

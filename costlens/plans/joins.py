@@ -25,21 +25,28 @@ def broadcast_row_bound(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+def materialize(df: DataFrame, cut_lineage: bool = False) -> tuple[DataFrame, int]:
     """Compute a small derived table once and return it with its row count.
 
-    With a checkpoint folder configured the rows are written there (reliable,
-    lineage cut); otherwise they are cached, which Spark recomputes from
-    lineage if an executor is lost.
+    By default the rows are cached; Spark recomputes lost blocks from lineage
+    if an executor goes away.  With ``cut_lineage`` (iterative jobs, whose
+    lineage would otherwise grow every round) they are written to the
+    session's checkpoint folder when one is configured.
     """
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
+    if cut_lineage and sc.getCheckpointDir():
         df = df.checkpoint(eager=True)
     else:
         df = df.cache()
     return df, df.count()
 
 
+def broadcast_if_small(df: DataFrame, rows: int, max_rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its measured row count is within the bound."""
+    bound = broadcast_row_bound(df) if max_rows is None else max_rows
+    return F.broadcast(df) if rows <= bound else df
+
+
 def attach(
     big: DataFrame,
     small: DataFrame,
@@ -49,7 +56,5 @@ def attach(
 ) -> DataFrame:
     """Join ``small`` (derived, expected small) onto ``big`` with a checked broadcast."""
     small, rows = materialize(small)
-    bound = broadcast_row_bound(big) if max_rows is None else max_rows
-    if rows <= bound:
-        small = F.broadcast(small)
+    small = broadcast_if_small(small, rows, max_rows)
     return big.join(small, on=list(on) if not isinstance(on, Column) else on, how=how)
