@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.calendar import year_month
@@ -128,11 +128,19 @@ def monthly_anomaly_counts(anomalies: DataFrame) -> DataFrame:
     )
 
 
+def _moments(n: Column, s1: Column, s2: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation in dollars from exact sums of cents and squared cents."""
+    mean = s1.cast("double") / (n * F.lit(100.0))
+    num = (n.cast("decimal(20,0)") * s2 - s1 * s1).cast("double")
+    var = F.try_divide(num, (n * (n - 1)).cast("double")) / F.lit(10000.0)
+    return mean, F.sqrt(F.greatest(var, F.lit(0.0)))
+
+
 def iterative_clean_baseline(
     facts: DataFrame,
     keys: Sequence[str] = SERIES,
     critical: float = 3.0,
-    max_passes: int = 10_000,
+    chunk: int = 1024,
 ) -> DataFrame:
     """Series baselines recomputed after repeatedly removing critical outliers.
 
@@ -142,78 +150,112 @@ def iterative_clean_baseline(
     rows remain or ``s`` is 0 or NULL.  ``passes`` counts the passes that
     removed rows.
 
-    A pass always removes the highest costs, so the kept rows of a series are
-    exactly those at or below a cutoff.  Only that cutoff (one small row per
-    series) is iterated; every pass is one grouped aggregate over the rows
-    under their current cutoff, and the state of each pass is materialized so
-    the plan does not grow with the number of passes.
+    A pass removes a top segment of the kept costs, so the passes of a series
+    are one walk down its distinct costs from the highest: values above the
+    current line are removed; the first value at or below it ends the pass,
+    the line is recomputed from the remaining moments, and the walk goes on
+    only if that value is above the new line.  The walk is a fold
+    (``aggregate``) over the series' ``chunk`` highest remaining costs; a
+    series whose chunk is used up continues with its next chunk in another
+    round.  Memory per series is bounded by ``chunk`` and every cost can be
+    reached.  Moments are exact sums of cents and squared cents.
     """
     facts = with_cents(facts)
-    rows = facts.where(F.col(CENTS).isNotNull() & _keys_present(keys)).select(
-        *keys, CENTS, "cost"
-    )
+    rows = facts.where(F.col(CENTS).isNotNull() & _keys_present(keys))
+    big = F.col(CENTS).cast("decimal(38,0)")
+    values = rows.groupBy(*keys, CENTS).agg(F.count(F.lit(1)).alias("w"))
+    values = values.select(
+        *keys, CENTS, "w", (F.col("w") * big).alias("w1"), (F.col("w") * big * big).alias("w2")
+    ).persist()
     on = list(keys)
-    series_count = [0]
 
-    def kept_rows(state: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_small(state, series_count[0]), on).where(
-            F.col("cutoff").isNull() | (F.col(CENTS) <= F.col("cutoff"))
-        )
+    def line_of(n: Column, s1: Column, s2: Column) -> Column:
+        m, sd = _moments(n, s1, s2)
+        return F.when((n >= 2) & (sd > 0), m + critical * sd)
 
-    totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_total"))
+    totals = values.groupBy(*keys).agg(
+        F.sum("w").alias("n"), F.sum("w1").alias("s1"), F.sum("w2").alias("s2")
+    )
     state = totals.select(
         *keys,
+        F.col("n").alias("rows_total"),
         F.lit(None).cast("long").alias("cutoff"),
-        F.lit(0).alias("passes"),
-        F.lit(False).alias("done"),
+        F.struct(
+            F.col("n").alias("n"),
+            F.col("s1").alias("s1"),
+            F.col("s2").alias("s2"),
+            line_of(F.col("n"), F.col("s1"), F.col("s2")).alias("line"),
+            F.lit(False).alias("rem"),
+            F.lit(0).alias("passes"),
+            line_of(F.col("n"), F.col("s1"), F.col("s2")).isNull().alias("done"),
+            F.lit(None).cast("long").alias("low"),
+        ).alias("acc"),
     )
-    state, series_count[0] = materialize(state, cut_lineage=True)
-    for _ in range(max_passes):
-        active = state.where(~F.col("done"))
-        kept = kept_rows(active)
-        stats = kept.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("k"),
-            money_mean().alias("m"),
-            F.stddev_samp("cost").alias("s"),
+    state, size = materialize(state, cut_lineage=True)
+
+    def step(acc: Column, x: Column) -> Column:
+        c = x[CENTS] / F.lit(100.0)
+        n, s1, s2 = acc["n"] - x["w"], acc["s1"] - x["w1"], acc["s2"] - x["w2"]
+        over = c > acc["line"]
+        new_line = line_of(acc["n"], acc["s1"], acc["s2"])
+        # the value ends a pass that removed rows and is above the next line
+        again = ~over & acc["rem"] & new_line.isNotNull() & (c > new_line)
+        remove = ~acc["done"] & (over | again)
+        ends = ~acc["done"] & ~over & acc["rem"]
+        return F.struct(
+            F.when(remove, n).otherwise(acc["n"]).alias("n"),
+            F.when(remove, s1).otherwise(acc["s1"]).alias("s1"),
+            F.when(remove, s2).otherwise(acc["s2"]).alias("s2"),
+            F.when(ends, new_line).otherwise(acc["line"]).alias("line"),
+            F.when(remove, F.lit(True)).when(ends, F.lit(False)).otherwise(acc["rem"]).alias("rem"),
+            (acc["passes"] + ends.cast("int")).alias("passes"),
+            (acc["done"] | ~remove).alias("done"),
+            F.when(remove, x[CENTS]).otherwise(acc["low"]).alias("low"),
+        )
+
+    while True:
+        active = state.where(~F.col("acc.done")).select(*keys, "cutoff")
+        if active.isEmpty():
+            break
+        cands = values.join(broadcast_if_small(active, size), on).where(
+            F.col("cutoff").isNull() | (F.col(CENTS) <= F.col("cutoff"))
         )
-        removed = (
-            kept.join(broadcast_if_small(stats, series_count[0]), on)
-            .where(
-                (F.col("k") >= 2)
-                & (F.col("s") > 0)
-                & (F.col("cost") > F.col("m") + critical * F.col("s"))
-            )
-            .groupBy(*keys)
-            .agg(F.min(CENTS).alias("lowest_removed"))
+        w = Window.partitionBy(*keys).orderBy(F.col(CENTS).desc())
+        top = cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= chunk)
+        chunks = top.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.struct(CENTS, "w", "w1", "w2")), asc=False).alias("vals")
         )
-        cut = F.col("lowest_removed").isNotNull()
-        nxt = state.join(removed, on, "left").select(
+        walked = state.join(chunks, on, "left").select(
             *keys,
-            # every row strictly below the lowest removed cost stays
-            F.when(cut, F.col("lowest_removed") - 1).otherwise(F.col("cutoff")).alias("cutoff"),
-            (F.col("passes") + cut.cast("int")).alias("passes"),
-            (F.col("done") | ~cut).alias("done"),
+            "rows_total",
+            "vals",
+            F.when(F.col("vals").isNull(), F.col("acc"))
+            .otherwise(F.aggregate("vals", F.col("acc"), step))
+            .alias("walked"),
+            "cutoff",
         )
-        nxt, _ = materialize(nxt, cut_lineage=True)
-        state.unpersist()
-        state = nxt
-        if state.where(~F.col("done")).isEmpty():
-            break
-    final = kept_rows(state).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows_kept"),
-        money_mean().alias("clean_mean"),
-        F.stddev_samp("cost").alias("clean_stddev"),
-    )
-    kept_n = F.coalesce(F.col("rows_kept"), F.lit(0)).cast("long")
-    return (
-        totals.join(state, on)
-        .join(final, on, "left")
-        .select(
+        # a chunk shorter than ``chunk`` held every remaining cost: the walk is complete
+        full = F.coalesce(F.size("vals"), F.lit(0)) == chunk
+        finished = F.col("walked.done") | ~full
+        nxt = walked.select(
             *keys,
-            kept_n.alias("rows_kept"),
-            (F.col("rows_total") - kept_n).alias("rows_removed"),
-            F.col("passes").cast("int").alias("passes"),
-            "clean_mean",
-            "clean_stddev",
+            "rows_total",
+            F.when(F.col("walked.done"), F.col("cutoff"))
+            .otherwise(F.col("walked.low") - 1)
+            .alias("cutoff"),
+            F.col("walked").withField("done", finished).alias("acc"),
         )
+        nxt, _ = materialize(nxt, cut_lineage=True, count=False)
+        state.unpersist()
+        state = nxt
+    values.unpersist()
+    a = F.col("acc")
+    m, sd = _moments(a["n"], a["s1"], a["s2"])
+    return state.select(
+        *keys,
+        a["n"].cast("long").alias("rows_kept"),
+        (F.col("rows_total") - a["n"]).cast("long").alias("rows_removed"),
+        a["passes"].cast("int").alias("passes"),
+        m.alias("clean_mean"),
+        F.when(a["n"] >= 2, sd).alias("clean_stddev"),
     )

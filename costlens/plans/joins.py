@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlens.plans.workspace import ensure_checkpoint_dir
+
 # Default largest row count of a derived table that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 500_000
 BROADCAST_ROWS_CONF = "spark.costlens.broadcastMaxRows"
@@ -25,20 +27,23 @@ def broadcast_row_bound(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def materialize(df: DataFrame, cut_lineage: bool = False) -> tuple[DataFrame, int]:
+def materialize(df: DataFrame, cut_lineage: bool = False, count: bool = True) -> tuple[DataFrame, int]:
     """Compute a small derived table once and return it with its row count.
 
     By default the rows are cached; Spark recomputes lost blocks from lineage
     if an executor goes away.  With ``cut_lineage`` (iterative jobs, whose
     lineage would otherwise grow every round) they are written to the
-    session's checkpoint folder when one is configured.
+    session's checkpoint folder.  ``count=False`` skips counting (-1 is
+    returned) when the caller already knows the size.
     """
-    sc = df.sparkSession.sparkContext
-    if cut_lineage and sc.getCheckpointDir():
+    if cut_lineage:
+        ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     else:
         df = df.cache()
-    return df, df.count()
+        if not count:
+            df.count()
+    return df, (df.count() if count else -1)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, max_rows: int | None = None) -> DataFrame:

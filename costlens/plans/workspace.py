@@ -35,6 +35,23 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` when only
+    the setting is given, or a fresh local folder for a local-mode session."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="costlens-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return sc.getCheckpointDir()
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job over one source; the same source always maps to the same folder."""
     key = hashlib.sha1(source.encode()).hexdigest()[:12]
