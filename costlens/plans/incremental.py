@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.calendar import utc_day
 from costlens.operators.records import RECORD_COLUMNS, RECORD_SCHEMA, latest_versions
+from costlens.plans.joins import broadcast_if_small
 from costlens.plans.workspace import run_label
 from costlens.sources import fs
 
@@ -46,7 +47,8 @@ def merge_increments(arrivals: DataFrame, table_dir: str) -> DataFrame:
     spark = arrivals.sparkSession
     tagged = arrivals.select(*RECORD_COLUMNS).withColumn(INCREMENT, utc_day(F.col("ingested_at")))
     applied = applied_increments(spark, table_dir)
-    pending = tagged.join(F.broadcast(applied), INCREMENT, "left_anti")
+    # one row per applied arrival day: measured before it is broadcast
+    pending = tagged.join(broadcast_if_small(applied, applied.count()), INCREMENT, "left_anti")
     # within an increment only the latest version of a record matters
     pending = latest_versions(pending, keys=("record_id", INCREMENT))
     batch = f"{table_dir}/deltas/batch={run_label()}"

@@ -103,3 +103,11 @@ def test_iterative_baseline_matches_loop(spark, sf001):
         r = got[key]
         assert (r.rows_kept, r.passes) == (kept, passes), key
         assert math.isclose(r.clean_mean, mean, rel_tol=1e-9)
+
+
+def test_iterative_baseline_continues_across_small_chunks(spark, sf001):
+    # chunks of 3 distinct costs force many rounds; the result must not change
+    facts = cost_facts(spark, sf001)
+    small = {(r.team, r.resource_category): tuple(r) for r in anomalies.iterative_clean_baseline(facts, chunk=3).collect()}
+    whole = {(r.team, r.resource_category): tuple(r) for r in anomalies.iterative_clean_baseline(facts).collect()}
+    assert small == whole
