@@ -259,3 +259,34 @@ def iterative_clean_baseline(
         m.alias("clean_mean"),
         F.when(a["n"] >= 2, sd).alias("clean_stddev"),
     )
+
+
+def anomaly_streaks(facts: DataFrame, keys: Sequence[str] = SERIES, warn: float = 2.0) -> DataFrame:
+    """Runs of consecutive days on which a series' daily spend is above its warning line.
+
+    Daily totals per series are aggregated first; the line is the mean plus
+    ``warn`` sample deviations of the series' daily totals.  Flagged days are
+    grouped into runs of consecutive calendar days (a day number minus its
+    rank within the flagged days is constant along a run), so a one-day spike
+    and a lasting shift in spend can be told apart.
+    """
+    facts = with_cents(facts).where(F.col("date").isNotNull() & _keys_present(keys))
+    daily = facts.groupBy(*keys, "date").agg(F.sum(CENTS).alias("cents")).where(F.col("cents").isNotNull())
+    big = F.col("cents").cast("decimal(38,0)")
+    stats = daily.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(big).alias("s1"), F.sum(big * big).alias("s2")
+    )
+    m, sd = _moments(F.col("n"), F.col("s1"), F.col("s2"))
+    lines = stats.select(*keys, (m + warn * sd).alias("line"), (sd > 0).alias("spread")).where("spread")
+    flagged = attach(daily, lines.drop("spread"), list(keys)).where(
+        F.col("cents") / F.lit(100.0) > F.col("line")
+    )
+    w = Window.partitionBy(*keys).orderBy("date")
+    runs = flagged.withColumn("_run", F.unix_date("date") - F.row_number().over(w))
+    return runs.groupBy(*keys, "_run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+        (F.sum("cents") / F.lit(100.0)).alias("streak_cost"),
+        F.round(F.max("line"), 2).alias("daily_line"),
+    ).drop("_run")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.calendar import month_start, weekday, year_month
@@ -353,3 +353,46 @@ def planning_tables_check(
     counts["series_without_budget"] = unbudgeted.select(F.count(F.lit(1))).scalar()
     row = spark.range(1).select(*[c.cast("long").alias(k) for k, c in counts.items()])
     return row.unpivot([], list(counts), "rule", "violations")
+
+
+def budget_burn_rate(daily: DataFrame) -> DataFrame:
+    """Month-to-date spend against month-to-date plan, per budgeted series and day.
+
+    ``daily`` is the output of :func:`budget_vs_actual_daily`.  Running sums
+    run over the days of each (team, category, month) - a window over at most
+    31 rows - and the month's full expected spend comes from the same window
+    unbounded.  ``projected_month_cost`` extends the month-to-date actual
+    spend in proportion to the plan: ``mtd_actual * month_expected /
+    mtd_expected``, NULL while nothing is expected yet.
+    """
+    ym = year_month(F.col("date"))
+    d = daily.withColumns(
+        {
+            "year_month": ym,
+            "_ac": F.round(F.col("actual_cost") * 100).cast("long"),
+            "_ec": F.round(F.col("expected_cost") * 100).cast("long"),
+        }
+    )
+    month = Window.partitionBy("team", "resource_category", "year_month")
+    # a range frame: rows of one day count together, so the sums are deterministic
+    to_date = month.orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns(
+        {
+            "_mtd_a": F.sum("_ac").over(to_date),
+            "_mtd_e": F.sum("_ec").over(to_date),
+            "_month_e": F.sum("_ec").over(month),
+        }
+    )
+    return d.select(
+        "date",
+        "team",
+        "resource_category",
+        "year_month",
+        (F.col("_mtd_a") / F.lit(100.0)).alias("mtd_actual"),
+        (F.col("_mtd_e") / F.lit(100.0)).alias("mtd_expected"),
+        (F.col("_month_e") / F.lit(100.0)).alias("month_expected"),
+        F.round(F.try_divide(F.col("_mtd_a") * 100, F.col("_mtd_e")), 2).alias("burn_pct"),
+        F.round(
+            F.try_divide(F.col("_mtd_a") * F.col("_month_e"), F.col("_mtd_e")) / F.lit(100.0), 2
+        ).alias("projected_month_cost"),
+    )

@@ -320,3 +320,22 @@ def top_expensive_days_by_team(facts: DataFrame, n: int = 10) -> DataFrame:
         F.col("day_rank") <= n
     )
     return ranked.select("team", "day_rank", "date", "total_daily_spend", "resource_count")
+
+
+def resource_idle_days(facts: DataFrame, idle_below: float = 5) -> DataFrame:
+    """Days a resource was billed while its mean utilization was below ``idle_below`` percent.
+
+    Two meters of one resource on one day count as one day: utilization is
+    averaged and cost summed per resource and day first.  One row per
+    resource and usage month that has idle days.
+    """
+    facts = with_cents(facts).where(F.col("date").isNotNull())
+    keys = ("team", "resource_category", "resource_name")
+    daily = facts.groupBy(*keys, "date").agg(
+        F.avg("utilization").alias("util"), F.sum(CENTS).alias("cents")
+    )
+    idle = daily.where(F.col("util") < idle_below)
+    return idle.groupBy(*keys, year_month(F.col("date")).alias("year_month")).agg(
+        F.count(F.lit(1)).alias("idle_days"),
+        (F.coalesce(F.sum("cents"), F.lit(0)) / F.lit(100.0)).alias("idle_cost"),
+    )

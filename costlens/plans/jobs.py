@@ -414,3 +414,22 @@ def nightly_cost_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Reload, snapshot, export and digest; resumable and rerunnable."""
     run_dir = job_dir(spark, "nightly_cost_refresh", root)
     return refresh.nightly_refresh(spark, cost_records(spark, root), run_dir)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def budget_burn_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date actual against planned spend per budgeted series and day, 2023-2024."""
+    expected = planning.expected_cost(*_planning(spark, root), start=PERIOD_START, days=PERIOD_DAYS)
+    return planning.budget_burn_rate(planning.budget_vs_actual_daily(cost_facts(spark, root), expected))
+
+
+def anomaly_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days of abnormally high daily spend per team and category."""
+    return anomalies.anomaly_streaks(cost_facts(spark, root))
+
+
+def resource_idle_days(spark: SparkSession, root: str) -> DataFrame:
+    """Billed days of resources running below 5% utilization, per month."""
+    return views.resource_idle_days(cost_facts(spark, root))

@@ -71,3 +71,23 @@ def test_expected_cost_formula(spark):
 def test_expected_cost_fails_without_growth(spark):
     with pytest.raises(Exception, match="growth"):
         planning.expected_cost(*_planning_tables(spark, growth=False), start="2024-01-01", days=3).collect()
+
+
+def test_burn_rate_runs_within_each_month(spark):
+    schema = "date date, team string, resource_category string, actual_cost double, expected_cost double"
+    d = dt.date.fromisoformat
+    daily = spark.createDataFrame(
+        [
+            (d("2024-01-30"), "A", "Compute", 5.0, 0.0),
+            (d("2024-01-31"), "A", "Compute", 30.0, 20.0),
+            (d("2024-02-01"), "A", "Compute", 12.5, 10.0),
+            (d("2024-02-02"), "A", "Compute", 0.0, 30.0),
+        ],
+        schema,
+    )
+    out = planning.budget_burn_rate(daily).orderBy("date").collect()
+    assert [r.mtd_actual for r in out] == [5.0, 35.0, 12.5, 12.5]
+    assert [r.mtd_expected for r in out] == [0.0, 20.0, 10.0, 40.0]
+    assert [r.month_expected for r in out] == [20.0, 20.0, 40.0, 40.0]
+    assert [r.burn_pct for r in out] == [None, 175.0, 125.0, 31.25]
+    assert [r.projected_month_cost for r in out] == [None, 35.0, 50.0, 12.5]

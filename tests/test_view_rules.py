@@ -80,3 +80,26 @@ def test_cost_is_rounded_to_the_cent_half_away_from_zero(spark):
     assert [r.total_cost for r in out] == [0.0, 12.07]
     one = views.team_cost_share(facts_df(spark, rows[:1])).first()
     assert one.total_cost == 0.13
+
+
+def test_anomaly_streaks_join_consecutive_days_only(spark):
+    rows = [fact(f"2024-01-{d:02d}", cost=10.0, rid=d) for d in range(1, 21)]
+    # two meters on the 21st add up to one high day
+    rows += [fact("2024-01-21", cost=50.0, rid=210), fact("2024-01-21", cost=50.0, rid=211)]
+    rows += [fact("2024-01-22", cost=100.0, rid=22), fact("2024-01-25", cost=100.0, rid=25)]
+    rows += [fact("2024-01-23", team=None, cost=500.0, rid=23)]
+    out = anomalies.anomaly_streaks(facts_df(spark, rows)).orderBy("start_date").collect()
+    assert [(r.start_date.day, r.end_date.day, r.days, r.streak_cost) for r in out] == [(21, 22, 2, 200.0), (25, 25, 1, 100.0)]
+    assert out[0].daily_line == out[1].daily_line == 83.72
+
+
+def test_idle_days_average_meters_of_a_day(spark):
+    rows = [
+        fact("2024-02-01", util=2, cost=3.0, rid=1),
+        fact("2024-02-01", util=6, cost=4.0, rid=2),
+        fact("2024-02-02", util=5, cost=9.0, rid=3),
+        fact("2024-02-03", util=None, cost=9.0, rid=4),
+        fact("2024-03-01", util=0, cost=None, rid=5),
+    ]
+    out = {r.year_month: (r.idle_days, r.idle_cost) for r in views.resource_idle_days(facts_df(spark, rows)).collect()}
+    assert out == {"2024-02": (1, 7.0), "2024-03": (1, 0.0)}
