@@ -73,3 +73,23 @@ def test_alerts_exclude_rows_arriving_at_the_same_instant(spark):
     assert set(out) == {100, 101, 102}
     assert out[100].prior_rows == 30 and out[101].prior_rows == 30 and out[102].prior_rows == 32
     assert out[100].baseline_mean == 10.5 and out[100].severity == "CRITICAL"
+
+
+def test_watermarks_keep_every_in_time_row(spark):
+    src = tempfile.mkdtemp(prefix="costlens-src-")
+    daily_work, monthly_work = tempfile.mkdtemp(prefix="costlens-work-"), tempfile.mkdtemp(prefix="costlens-work-")
+    first = [fact(dt.date(2024, 1, 1) + dt.timedelta(days=i), cost=1.0, rid=i) for i in range(153)]
+    at = dt.datetime(2024, 6, 2, 9)
+    second = [
+        fact("2024-03-05", cost=7.0, rid=1000, ingested=at),  # 89 days late: counted
+        fact("2024-01-05", cost=9.0, rid=1001, ingested=at),  # over 90 days late: left out
+        fact("2024-05-01", cost=3.0, rid=1002, ingested=at),
+    ]
+    _arrive(facts_df(spark, first), src)
+    jobs.daily_spend(spark, src, daily_work, 1)
+    jobs.monthly_spend(spark, src, monthly_work, 1)
+    _arrive(facts_df(spark, second), src)
+    days = {r.date.isoformat(): r.total_cost for r in jobs.daily_spend(spark, src, daily_work, 1).collect()}
+    assert (days["2024-03-05"], days["2024-01-05"], days["2024-05-01"]) == (8.0, 1.0, 4.0)
+    months = {r.year_month: r.total_cost for r in jobs.monthly_spend(spark, src, monthly_work, 1).collect()}
+    assert (months["2024-01"], months["2024-03"], months["2024-05"]) == (31.0, 38.0, 34.0)
