@@ -136,11 +136,20 @@ def _moments(n: Column, s1: Column, s2: Column) -> tuple[Column, Column]:
     return mean, F.sqrt(F.greatest(var, F.lit(0.0)))
 
 
+def highest_values(values: DataFrame, keys: Sequence[str], chunk: int) -> DataFrame:
+    """The ``chunk`` highest distinct costs of each series, highest first, as one array."""
+    w = Window.partitionBy(*keys).orderBy(F.col(CENTS).desc())
+    top = values.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= chunk)
+    return top.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(CENTS, "w", "w1", "w2")), asc=False).alias("vals")
+    )
+
+
 def iterative_clean_baseline(
     facts: DataFrame,
     keys: Sequence[str] = SERIES,
     critical: float = 3.0,
-    chunk: int = 1024,
+    chunk: int = 1000,
 ) -> DataFrame:
     """Series baselines recomputed after repeatedly removing critical outliers.
 
@@ -159,6 +168,11 @@ def iterative_clean_baseline(
     series whose chunk is used up continues with its next chunk in another
     round.  Memory per series is bounded by ``chunk`` and every cost can be
     reached.  Moments are exact sums of cents and squared cents.
+
+    The chunk is picked with ``row_number() <= chunk``; up to Spark's
+    window-group-limit threshold (1000 by default) the optimizer keeps only
+    each map task's top ``chunk`` values per series before the shuffle, so a
+    series with millions of distinct costs never lands whole in one task.
     """
     facts = with_cents(facts)
     rows = facts.where(F.col(CENTS).isNotNull() & _keys_present(keys))
@@ -220,11 +234,7 @@ def iterative_clean_baseline(
         cands = values.join(broadcast_if_small(active, size), on).where(
             F.col("cutoff").isNull() | (F.col(CENTS) <= F.col("cutoff"))
         )
-        w = Window.partitionBy(*keys).orderBy(F.col(CENTS).desc())
-        top = cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= chunk)
-        chunks = top.groupBy(*keys).agg(
-            F.sort_array(F.collect_list(F.struct(CENTS, "w", "w1", "w2")), asc=False).alias("vals")
-        )
+        chunks = highest_values(cands, keys, chunk)
         walked = state.join(chunks, on, "left").select(
             *keys,
             "rows_total",

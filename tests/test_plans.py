@@ -45,3 +45,17 @@ def test_baseline_is_broadcast_to_the_cost_rows(spark, sf001):
 def test_event_matching_is_hash_joins(spark, sf001):
     text = plan_text(jobs.event_multiplier(spark, sf001))
     assert text.count("BroadcastHashJoin") >= 4
+
+
+def test_outlier_chunks_are_limited_before_the_shuffle(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from costlens.functions.numeric import CENTS, with_cents
+    from costlens.operators import anomalies
+    from costlens.sources.tables import cost_facts
+
+    facts = with_cents(cost_facts(spark, sf001))
+    values = facts.groupBy("team", "resource_category", CENTS).agg(F.count(F.lit(1)).alias("w"))
+    values = values.withColumns({"w1": F.col("w"), "w2": F.col("w")})
+    text = plan_text(anomalies.highest_values(values, anomalies.SERIES, 1000))
+    assert "WindowGroupLimit" in text and "Partial" in text
