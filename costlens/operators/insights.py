@@ -30,11 +30,10 @@ def latest_month_changes(trend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     group).  The team is not shown, so equal rows of two teams collapse into one.
     """
     cols = ["resource_category", "year_month", "total_cost", "mom_pct_change"]
-    if by:
-        newest = trend.groupBy(*by).agg(F.max("year_month").alias("year_month"))
-        rows = trend.join(newest, [*by, "year_month"])
-    else:
-        rows = trend.where(F.col("year_month") == trend.select(F.max("year_month")).scalar())
+    # a join with the newest month rather than a value fetched first: both sides
+    # share the trend's aggregation exchange, so the cost table is read once
+    newest = trend.groupBy(*by).agg(F.max("year_month").alias("year_month"))
+    rows = trend.join(newest, [*by, "year_month"])
     out = rows.select(*by, *cols).distinct()
     return out.orderBy(*[F.col(c).asc_nulls_last() for c in (*by, "resource_category", "total_cost", "mom_pct_change")])
 
