@@ -7,7 +7,7 @@ from costlens.sql import all_job_sql
 from oracle import assert_same_rows, spark_rows, sql_rows
 
 # Jobs whose order is part of the result.
-ORDERED = {"latest_month_changes", "top_critical_anomalies", "top_spending_teams", "top_overprovisioned", "top_expensive_days"}
+ORDERED = {"latest_month_changes", "top_critical_anomalies", "top_spending_teams", "top_overprovisioned", "top_expensive_days", "approx_top_resources"}
 
 NAMES = sorted(n for n in all_job_sql() if hasattr(jobs, n))
 
