@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlens.functions.calendar import year_month
+from costlens.functions.numeric import CENTS, with_cents
+
 RECORD_COLUMNS = (
     "record_id",
     "date",
@@ -69,3 +72,40 @@ def duplicate_cost_rows(records: DataFrame) -> DataFrame:
         "first_ingested_at",
         "last_ingested_at",
     )
+
+
+def restatement_impact(records: DataFrame) -> DataFrame:
+    """Per usage month, how far restated records moved the month's total spend.
+
+    Each record's first and latest arrival are found in one hash aggregate
+    keyed by ``record_id`` (``min_by``/``max_by`` over the arrival time, then
+    the cost in cents and the date, so identical copies and ties never make
+    the result depend on row order).  The month is the latest version's usage
+    month.  ``change_pct`` is the change against the first-arrival total,
+    NULL when that total is 0 or NULL.
+    """
+    r = with_cents(records.select("record_id", "date", "cost", "ingested_at"))
+    key = F.struct("ingested_at", CENTS, "date")
+    per = r.groupBy("record_id").agg(
+        F.min_by(F.col(CENTS), key).alias("first_cents"),
+        F.max_by(F.col(CENTS), key).alias("latest_cents"),
+        F.max_by(F.col("date"), key).alias("date"),
+        F.min("ingested_at").alias("first_at"),
+        F.max("ingested_at").alias("last_at"),
+    )
+    months = per.groupBy(year_month(F.col("date")).alias("year_month")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("last_at") > F.col("first_at")).alias("restated_records"),
+        F.sum("first_cents").alias("_first"),
+        F.sum("latest_cents").alias("_latest"),
+    )
+    delta = F.col("_latest") - F.col("_first")
+    return months.select(
+        "year_month",
+        "records",
+        "restated_records",
+        (F.col("_first") / F.lit(100.0)).alias("first_total"),
+        (F.col("_latest") / F.lit(100.0)).alias("latest_total"),
+        (delta / F.lit(100.0)).alias("change"),
+        F.round(F.try_divide(delta * 100, F.col("_first")), 2).alias("change_pct"),
+    )

@@ -433,3 +433,8 @@ def anomaly_streaks(spark: SparkSession, root: str) -> DataFrame:
 def resource_idle_days(spark: SparkSession, root: str) -> DataFrame:
     """Billed days of resources running below 5% utilization, per month."""
     return views.resource_idle_days(cost_facts(spark, root))
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per usage month, first-arrival against latest-arrival spend of the delivered records."""
+    return records.restatement_impact(cost_records(spark, root))

@@ -103,3 +103,22 @@ def test_idle_days_average_meters_of_a_day(spark):
     ]
     out = {r.year_month: (r.idle_days, r.idle_cost) for r in views.resource_idle_days(facts_df(spark, rows)).collect()}
     assert out == {"2024-02": (1, 7.0), "2024-03": (1, 0.0)}
+
+
+def test_restatement_impact_counts_each_record_once(spark):
+    from costlens.operators import records
+
+    t0, t1 = dt.datetime(2024, 3, 2, 8), dt.datetime(2024, 3, 20, 8)
+    rows = [
+        fact("2024-03-01", cost=5.0, rid=1, ingested=t0),
+        fact("2024-03-01", cost=5.0, rid=1, ingested=t0),  # the same delivery twice
+        fact("2024-03-01", cost=10.0, rid=2, ingested=t0),
+        fact("2024-03-01", cost=12.5, rid=2, ingested=t1),  # restated later
+        fact("2024-04-01", cost=None, rid=3, ingested=t1),
+    ]
+    out = {r.year_month: r for r in records.restatement_impact(facts_df(spark, rows)).collect()}
+    march = out["2024-03"]
+    assert (march.records, march.restated_records, march.first_total, march.latest_total) == (2, 1, 15.0, 17.5)
+    assert (march.change, march.change_pct) == (2.5, 16.67)
+    april = out["2024-04"]
+    assert (april.records, april.first_total, april.change, april.change_pct) == (1, None, None, None)
