@@ -396,3 +396,30 @@ def budget_burn_rate(daily: DataFrame) -> DataFrame:
             F.try_divide(F.col("_mtd_a") * F.col("_month_e"), F.col("_mtd_e")) / F.lit(100.0), 2
         ).alias("projected_month_cost"),
     )
+
+
+def budget_overrun_runs(monthly: DataFrame, over_pct: int = 10) -> DataFrame:
+    """Runs of consecutive months in which a series spent over plan by more than ``over_pct`` percent.
+
+    ``monthly`` is the output of :func:`budget_vs_actual_monthly` (one row
+    per series and month).  The test is exact in cents: ``actual * 100 >
+    expected * (100 + over_pct)``.  Overrun months are grouped into runs of
+    calendar-consecutive months (month number minus rank is constant along a
+    run); the window runs over at most one row per month of a series.
+    """
+    ac = F.round(F.col("actual_cost") * 100).cast("long")
+    ec = F.round(F.col("expected_cost") * 100).cast("long")
+    m = monthly.withColumns({"_ac": ac, "_ec": ec}).where(
+        F.col("_ac") * 100 > F.col("_ec") * (100 + over_pct)
+    )
+    index = F.substring("year_month", 1, 4).cast("int") * 12 + F.substring("year_month", 6, 2).cast("int")
+    w = Window.partitionBy("team", "resource_category").orderBy("year_month")
+    runs = m.withColumn("_run", index - F.row_number().over(w))
+    pct = F.round(F.try_divide((F.col("_ac") - F.col("_ec")) * 100, F.col("_ec")), 2)
+    return runs.groupBy("team", "resource_category", "_run").agg(
+        F.min("year_month").alias("first_month"),
+        F.max("year_month").alias("last_month"),
+        F.count(F.lit(1)).alias("months"),
+        ((F.sum("_ac") - F.sum("_ec")) / F.lit(100.0)).alias("overrun_cost"),
+        F.max(pct).alias("max_overrun_pct"),
+    ).drop("_run")

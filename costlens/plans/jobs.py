@@ -438,3 +438,9 @@ def resource_idle_days(spark: SparkSession, root: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per usage month, first-arrival against latest-arrival spend of the delivered records."""
     return records.restatement_impact(cost_records(spark, root))
+
+
+def budget_overrun_months(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive months over plan by more than 10% per team and category, 2023-2024."""
+    expected = planning.expected_cost(*_planning(spark, root), start=PERIOD_START, days=PERIOD_DAYS)
+    return planning.budget_overrun_runs(planning.budget_vs_actual_monthly(cost_facts(spark, root), expected))

@@ -91,3 +91,22 @@ def test_burn_rate_runs_within_each_month(spark):
     assert [r.month_expected for r in out] == [20.0, 20.0, 40.0, 40.0]
     assert [r.burn_pct for r in out] == [None, 175.0, 125.0, 31.25]
     assert [r.projected_month_cost for r in out] == [None, 35.0, 50.0, 12.5]
+
+
+def test_overrun_runs_split_at_missing_months(spark):
+    schema = "team string, resource_category string, year_month string, actual_cost double, expected_cost double"
+    monthly = spark.createDataFrame(
+        [
+            ("A", "Compute", "2023-11", 111.0, 100.0),
+            ("A", "Compute", "2023-12", 120.0, 100.0),
+            ("A", "Compute", "2024-01", 130.0, 100.0),
+            ("A", "Compute", "2024-02", 110.0, 100.0),  # exactly 10% over: not an overrun
+            ("A", "Compute", "2024-03", 50.0, 0.0),
+        ],
+        schema,
+    )
+    out = planning.budget_overrun_runs(monthly).orderBy("first_month").collect()
+    assert [(r.first_month, r.last_month, r.months, r.overrun_cost, r.max_overrun_pct) for r in out] == [
+        ("2023-11", "2024-01", 3, 61.0, 30.0),
+        ("2024-03", "2024-03", 1, 50.0, None),
+    ]
