@@ -339,3 +339,31 @@ def resource_idle_days(facts: DataFrame, idle_below: float = 5) -> DataFrame:
         F.count(F.lit(1)).alias("idle_days"),
         (F.coalesce(F.sum("cents"), F.lit(0)) / F.lit(100.0)).alias("idle_cost"),
     )
+
+
+def cost_per_utilization_point(facts: DataFrame) -> DataFrame:
+    """Monthly spend per percent point of mean utilization, per resource.
+
+    A continuous waste measure next to the four efficiency labels: a
+    resource costing $900 a month at 3% mean utilization costs $300 per
+    point, one at 90% costs $10.  Utilization outside 0-100 is a data error
+    and is left out of the mean (its cost still counts); the measure is NULL
+    when the mean is 0 or undefined.
+    """
+    facts = with_cents(facts).where(F.col("date").isNotNull())
+    keys = ("team", "resource_category", "resource_name")
+    valid = F.when(F.col("utilization").between(0, 100), F.col("utilization"))
+    agg = facts.groupBy(*keys, year_month(F.col("date")).alias("year_month")).agg(
+        F.sum(CENTS).alias("_cents"),
+        F.avg(valid).alias("avg_utilization"),
+        F.count(F.lit(1)).alias("record_count"),
+    )
+    per_point = F.try_divide(F.col("_cents") / F.lit(100.0), F.col("avg_utilization"))
+    return agg.select(
+        *keys,
+        "year_month",
+        (F.col("_cents") / F.lit(100.0)).alias("total_cost"),
+        "avg_utilization",
+        "record_count",
+        round2(F.when(F.col("avg_utilization") > 0, per_point)).alias("cost_per_point"),
+    )

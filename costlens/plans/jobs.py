@@ -444,3 +444,8 @@ def budget_overrun_months(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive months over plan by more than 10% per team and category, 2023-2024."""
     expected = planning.expected_cost(*_planning(spark, root), start=PERIOD_START, days=PERIOD_DAYS)
     return planning.budget_overrun_runs(planning.budget_vs_actual_monthly(cost_facts(spark, root), expected))
+
+
+def cost_per_utilization_point(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per percent point of mean utilization, per resource."""
+    return views.cost_per_utilization_point(cost_facts(spark, root))

@@ -122,3 +122,15 @@ def test_restatement_impact_counts_each_record_once(spark):
     assert (march.change, march.change_pct) == (2.5, 16.67)
     april = out["2024-04"]
     assert (april.records, april.first_total, april.change, april.change_pct) == (1, None, None, None)
+
+
+def test_cost_per_point_ignores_invalid_utilization(spark):
+    rows = [
+        fact("2024-05-01", util=2, cost=300.0, rid=1),
+        fact("2024-05-02", util=4, cost=600.0, rid=2),
+        fact("2024-05-03", util=250, cost=100.0, rid=3),  # out of range: cost counts, utilization does not
+        fact("2024-06-01", util=0, cost=50.0, rid=4),
+    ]
+    out = {r.year_month: r for r in views.cost_per_utilization_point(facts_df(spark, rows)).collect()}
+    assert (out["2024-05"].total_cost, out["2024-05"].avg_utilization, out["2024-05"].cost_per_point) == (1000.0, 3.0, 333.33)
+    assert (out["2024-06"].record_count, out["2024-06"].cost_per_point) == (1, None)
