@@ -93,3 +93,27 @@ def test_watermarks_keep_every_in_time_row(spark):
     assert (days["2024-03-05"], days["2024-01-05"], days["2024-05-01"]) == (8.0, 1.0, 4.0)
     months = {r.year_month: r.total_cost for r in jobs.monthly_spend(spark, src, monthly_work, 1).collect()}
     assert (months["2024-01"], months["2024-03"], months["2024-05"]) == (31.0, 38.0, 34.0)
+
+
+def test_compacted_result_keeps_the_newest_row_per_key(spark):
+    from costlens.streaming import common
+
+    root = tempfile.mkdtemp(prefix="costlens-keyed-")
+    schema = "k string, v bigint"
+
+    def batch(i, rows):
+        common.write_batch(spark.createDataFrame(rows, schema), root, i)
+
+    batch(0, [("a", 1), ("b", 1)])
+    batch(1, [("a", 2)])
+    batch(2, [("c", 3)])
+    first = {tuple(r) for r in common.latest_per_key(spark, root, schema, ("k",), compact_after=2).collect()}
+    assert first == {("a", 2), ("b", 1), ("c", 3)}
+    batch(3, [("b", 4)])
+    batch(4, [("a", 5), ("d", 5)])
+    again = {tuple(r) for r in common.latest_per_key(spark, root, schema, ("k",), compact_after=2).collect()}
+    whole = {tuple(r) for r in common.latest_per_key(spark, root, schema, ("k",), compact_after=10**6).collect()}
+    assert again == whole == {("a", 5), ("b", 4), ("c", 3), ("d", 5)}
+    assert len(common.committed_batches(spark, root, after=4)) == 0
+    # the second read merged batches 3 and 4 into a new compaction
+    assert common._last_compaction(spark, root)[0] == 4
