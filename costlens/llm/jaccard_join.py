@@ -35,6 +35,8 @@ _LOWER = bytes(range(256)).lower()
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 #: Most shingles that are sent to every task as common ones (8 bytes each).
 MOST_COMMON = 1 << 19
+#: Size of the bitmap of document ids that is sent to every task.
+ID_BITS = 1 << 21
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -83,7 +85,7 @@ def _common_shingles(rows: DataFrame, words: int, most: int) -> np.ndarray:
 
 
 def _prefixes(rows: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: a 64-bit digest of its set, the set's size and prefix."""
+    """Per document: a 64-bit digest of its set, the set's size and prefix, and a digest of these two."""
     shared = rows.sparkSession.sparkContext.broadcast(common)
 
     def prefix(found: np.ndarray) -> np.ndarray:
@@ -96,9 +98,16 @@ def _prefixes(rows: DataFrame, words: int, percent: int, common: np.ndarray) ->
     def prefixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, words) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "set": [digest(x) for x in sets], "size": [len(x) for x in sets], "prefix": [prefix(x).view("i8") for x in sets]})
+            prefixes = [prefix(x) for x in sets]
+            yield pd.DataFrame({
+                "id": batch["id"],
+                "set": [digest(x) for x in sets],
+                "size": [len(x) for x in sets],
+                "group": [digest(np.append(p, np.uint64(len(x)))) for p, x in zip(prefixes, sets, strict=True)],
+                "prefix": [x.view("i8") for x in prefixes],
+            })
 
-    return rows.mapInPandas(prefixed, "id long, set long, size long, prefix array<long>")
+    return rows.mapInPandas(prefixed, "id long, set long, size long, group long, prefix array<long>")
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -106,69 +115,93 @@ def digest(shingles: np.ndarray) -> int:
 
 
 def _shingles(rows: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
-    """The whole sets of the documents in ``wanted`` (id, set)."""
+    """The whole sets in ``wanted`` (id, set), made anew from the documents with these ids.
+
+    A bitmap of fixed size, which may let others pass, spares most other texts the work.
+    """
+    bits = np.zeros(ID_BITS, bool)
+    bits[wanted.select(F.pmod("id", F.lit(ID_BITS)).alias("bit")).distinct().toPandas()["bit"].to_numpy("i8")] = True
+    shared = rows.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            sets = [shingle_set(text, words) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "set": [digest(x) for x in sets], "shingles": [x.tobytes() for x in sets]})
+            sets = [shingle_set(text, words) for text in batch["text"][bits[batch["id"].to_numpy("i8") % ID_BITS]]]
+            yield pd.DataFrame({"set": [digest(x) for x in sets], "shingles": [x.tobytes() for x in sets]})
 
-    found = rows.join(wanted.select("id").distinct(), "id").mapInPandas(shingled, "id long, set long, shingles binary")
-    return found.join(wanted, ["id", "set"]).dropDuplicates(["set"]).select("set", "shingles")
+    found = rows.where("id is not null").mapInPandas(shingled, "set long, shingles binary")
+    return keep(found.join(wanted.select("set"), "set").dropDuplicates(["set"]), "shingles")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar."""
+def _verified(pairs: DataFrame, rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of sets ``a``, ``b`` that are similar."""
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         def one(x: bytes, y: bytes) -> bool:
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
+            both = len(x) + len(y) - len(distinct(np.concatenate((x, y))))
             return 100 * both >= percent * (len(x) + len(y) - both)
 
         return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
+    pairs = keep(pairs, "pairs")
+    wanted = members.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("id", "set")
+    sets = _shingles(rows, words, keep(wanted, "wanted"))
     side = lambda c: sets.select(F.col("set").alias(c), F.col("shingles").alias(f"set_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("set_a", "set_b")).select("a", "b")
+    return keep(pairs.join(side("a"), "a").join(side("b"), "b").where(similar("set_a", "set_b")).select("a", "b"), "links")
 
 
-def _size_fits(a: Column, b: Column, percent: int) -> Column:
-    return (a * 100 >= b * percent) & (b * 100 >= a * percent)
+def _may_be_similar(a: Column, b: Column, common: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` can be similar if their prefixes have ``common`` shingles in common.
+
+    Beyond the prefix that ends first in the common order, at most that set's rest can be shared.
+    """
+    rest = lambda size: F.ceil(size * percent / 100) - 1
+    sizes_fit = (a * 100 >= b * percent) & (b * 100 >= a * percent)
+    return sizes_fit & ((common + F.greatest(rest(a), rest(b))) * (100 + percent) >= (a + b) * percent)
 
 
 def _first_pairs(index: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Each group with the first of its lists among groups of like size; each member with its group's first."""
-    step = F.floor(F.log("size") / float(np.log(100 / percent)))
-    lists = index.withColumn("step", step)
-    first = lists.groupBy("shingle", "step").agg(F.min("group").alias("b"))
-    between = lists.join(first, ["shingle", "step"]).select(F.col("group").alias("a"), "b")
-    return between.union(members.select("set", "group")).where("a <> b").distinct()
+    """Each group with the first one of its lists among groups of like size; each member with its group's first."""
+    lists = index.withColumn("step", F.floor(F.log("size") / float(np.log(100 / percent))))
+    first = lists.groupBy("shingle", "step").agg(F.min(F.struct("group", "size")).alias("first"))
+    between = (
+        lists.join(first, ["shingle", "step"]).where("group <> first.group")
+        .groupBy("group", "size", "first").agg(F.count("*").alias("common"))
+        .where(_may_be_similar(F.col("size"), F.col("first.size"), F.col("common"), percent))
+        .select("group", F.col("first.group").alias("other"))
+    )
+    head = lambda group, c: members.groupBy("group").agg(F.min("set").alias(c)).withColumnRenamed("group", group)
+    within = members.join(head("group", "b"), "group").select(F.col("set").alias("a"), "b").where("a <> b")
+    return between.join(head("group", "a"), "group").join(head("other", "b"), "other").select("a", "b").union(within)
 
 
 def _other_pairs(index: DataFrame, members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets that share a prefix shingle, or a group, and are not connected yet."""
-    placed = keep(
-        members.join(joined.withColumnRenamed("id", "set"), "set", "left").withColumn("part", F.coalesce("component_id", "set")).drop("component_id"),
-        "placed",
-    )
-    parts = placed.select("group", "part", "size").distinct()
-    itself = parts.select(F.col("group").alias("shingle"), "group", "part", "size")
-    lists = index.select("shingle", "group").join(parts, "group").select("shingle", "group", "part", "size").union(itself)
+    """All pairs of sets that may be similar and are not connected yet."""
+    placed = members.join(joined.withColumnRenamed("id", "set"), "set", "left")
+    placed = keep(placed.select("set", "group", "size", F.coalesce("component_id", "set").alias("part")), "placed")
+    parts = placed.select("group", "part").distinct()
+    lists = index.join(parts, "group")
     mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
     lists = keep(lists.join(mixed, "shingle"), "mixed-lists")
-    side = lambda c: lists.select("shingle", F.col("part").alias(f"part_{c}"), F.col("group").alias(f"group_{c}"), F.col("size").alias(f"size_{c}"))
     ends = lambda c: lists.select("shingle", F.col("part").alias(f"part_{c}")).distinct()
-    pairs = (
+    side = lambda c: lists.select("shingle", *(F.col(x).alias(f"{x}_{c}") for x in ("part", "group", "size")))
+    between = (
         ends("a").join(ends("b"), "shingle").where("part_a < part_b")
-        .join(side("a"), ["shingle", "part_a"])
-        .join(side("b"), ["shingle", "part_b"])
-        .where(_size_fits(F.col("size_a"), F.col("size_b"), percent))
+        .join(side("a"), ["shingle", "part_a"]).join(side("b"), ["shingle", "part_b"])
+        .groupBy("group_a", "part_a", "size_a", "group_b", "part_b", "size_b").agg(F.count("*").alias("common"))
+        .where(_may_be_similar(F.col("size_a"), F.col("size_b"), F.col("common"), percent))
         .select("group_a", "part_a", "group_b", "part_b")
-        .distinct()
     )
+    several = parts.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("group")
+    inside = parts.join(several, "group")
+    half = lambda c: inside.select("group", F.col("part").alias(f"part_{c}"))
+    within = half("a").join(half("b"), "group").where("part_a < part_b")
+    within = within.select(F.col("group").alias("group_a"), "part_a", F.col("group").alias("group_b"), "part_b")
     member = lambda c: placed.select(F.col("group").alias(f"group_{c}"), F.col("part").alias(f"part_{c}"), F.col("set").alias(c))
-    return pairs.join(member("a"), ["group_a", "part_a"]).join(member("b"), ["group_b", "part_b"]).select("a", "b")
+    pairs = between.union(within).join(member("a"), ["group_a", "part_a"]).join(member("b"), ["group_b", "part_b"])
+    return pairs.select("a", "b").distinct()
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,34 +211,28 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     linked if ``100 * intersection >= percent * union`` of their sets of different shingles;
     ``component_id`` is the smallest id reachable by links.  A text of fewer words is one
     shingle.  A null text, or one without words, has no shingles and is linked with nothing.
-    Rows that repeat an id are separate documents that share the id.  A null id is never the
-    smallest; a document with a null id that is linked with no other has a null component.
+    Rows that repeat an id are separate documents that share the id.  A row whose id is null
+    is linked with nothing.  Other columns are left out.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = keep(_prefixes(rows, words, percent, _common_shingles(rows, words, MOST_COMMON)), "prefixes")
-    sets = found.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.min(F.struct("size", "prefix")).alias("x")).select("id", "set", "x.*")
-    sets = keep(sets.withColumn("first", F.xxhash64("prefix", "size")), "sets")
-    groups = sets.groupBy("first").agg(F.min("set").alias("group"), F.count("*").alias("members"))
-    members = keep(sets.select("id", "set", "size", "first").join(groups, "first").drop("first"), "members")
-
-    postings = (
-        sets.join(groups.select(F.col("group").alias("set")), "set")
-        .select(F.explode("prefix").alias("shingle"), F.col("set").alias("group"), "size")
-        .repartition("shingle")
-    )
+    full = found.where("size > 0 and id is not null")
+    members = keep(full.groupBy("set", "group", "size").agg(F.min("id").alias("id")), "members")
+
+    postings = full.select(F.explode("prefix").alias("shingle"), "group", "size")
     shared = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    index = keep(postings.join(shared, "shingle"), "index")
-
-    near = index.select("group").union(members.where("members > 1").select("group")).distinct()
-    shingles = keep(_shingles(rows, words, members.join(near, "group").select("id", "set")), "shingles")
-    links = keep(_verified(_first_pairs(index, members, percent), shingles, percent), "first-links")
-    others = _other_pairs(index, members.select("set", "group", "size"), components(links), percent)
-    joined = components(links.union(_verified(others, shingles, percent)))
-
-    placed = found.select("id", "set", "size").join(joined.withColumnRenamed("id", "set"), "set", "left")
-    part = F.when(F.col("size") > 0, F.coalesce("component_id", "set"))
-    placed = placed.select("id", "size", part.alias("part"))
-    smallest = placed.where("part is not null").groupBy("part").agg(F.min("id").alias("smallest"))
-    return placed.join(smallest, "part", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
+    index = keep(postings.join(shared, "shingle").distinct(), "index")
+
+    links = _verified(_first_pairs(index, members, percent), rows, members, words, percent)
+    others = _other_pairs(index, members, components(links), percent)
+    joined = components(links.union(_verified(others, rows, members, words, percent)))
+
+    placed = members.join(joined.withColumnRenamed("id", "set"), "set", "left").select("set", "id", F.coalesce("component_id", "set").alias("part"))
+    smallest = placed.groupBy("part").agg(F.min("id").alias("smallest"))
+    by_set = keep(placed.join(smallest, "part").select("set", "smallest"), "placed-sets")
+    linked = F.when(F.col("size") > 0, F.when(F.col("id").isNotNull(), F.col("set")))
+    return (
+        found.select("id", "size", linked.alias("set"))
+        .join(by_set, "set", "left")
+        .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
     )

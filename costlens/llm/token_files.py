@@ -3,7 +3,8 @@
 Documents are put in the order of their ids and split into shards, one per task.  A
 shard is three flat little-endian files:
 
-- ``.tokens``: unsigned 32-bit token ids, each document closed by an end id;
+- ``.tokens``: unsigned token ids, each document closed by an end id; they have 16 bits if
+  the vocabulary and the end id fit, else 32;
 - ``.offsets``: unsigned 64-bit positions at which its documents start, and its length;
 - ``.docs``: signed 64-bit document ids (the smallest value stands for a null id).
 
@@ -58,7 +59,9 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end, self.known = Tokenizer.from_file(tokenizer_file), array("I", [end_id]).tobytes(), {}
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        self.code = "H" if max(end_id + 1, self.tokenizer.get_vocab_size()) <= 1 << 16 else "I"
+        self.end = array(self.code, [end_id]).tobytes()
         self.model, self.letters = self.tokenizer.model, _byte_letters()
 
     def _learn(self, pieces: list[str]) -> None:
@@ -67,11 +70,11 @@ class Encoder:
         for piece in pieces:
             if WORD.fullmatch(piece):
                 tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-                self.known[piece] = array("I", [t.id for t in tokens]).tobytes()
+                self.known[piece] = array(self.code, [t.id for t in tokens]).tobytes()
             else:
                 others.append(piece)
         for piece, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[piece] = array("I", coded.ids).tobytes()
+            self.known[piece] = array(self.code, coded.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes, with the end id; a null text has only that."""
@@ -103,50 +106,50 @@ def _write(folder: str, shard: int, encoder: Encoder, batches: Iterator[pd.DataF
     store, path = _store(folder)
     mark, names = uuid.uuid4().hex, {kind: f"{path}/{shard:06d}.{kind}" for kind in ("tokens", "offsets", "docs")}
     files = {kind: store.open_output_stream(f"{name}.{mark}") for kind, name in names.items()}
-    at = n_docs = 0
+    at = 0
     for batch in batches:
         files["docs"].write(batch["id"].to_numpy("<i8").tobytes())
         starts = []
         for ids in encoder.encode(batch["text"].tolist()):
             starts.append(at)
             files["tokens"].write(ids)
-            at += len(ids) // 4
+            at += len(ids) // array(encoder.code).itemsize
         files["offsets"].write(np.array(starts, "<u8").tobytes())
-        n_docs += len(starts)
     files["offsets"].write(np.array([at], "<u8").tobytes())
     for kind, name in names.items():
         files[kind].close()
         store.move(f"{name}.{mark}", name)
-    return n_docs, at
+    return at, array(encoder.code).itemsize
 
 
 @dataclass(frozen=True)
 class TokenFiles:
-    """A written corpus: its folder, and number, base and document count of each shard."""
+    """A written corpus: its folder, and bytes per token, and number and base of each shard."""
 
     folder: str
-    shards: list[tuple[int, int, int]]
+    width: int
+    shards: list[tuple[int, int]]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per document, from the files: ``id``, ``start`` in the corpus, ``n_tokens``, ``ids_crc32``."""
-        folder = self.folder
+        folder, kinds = self.folder, (("docs", "<i8"), ("offsets", "<u8"), ("tokens", f"<u{self.width}"))
 
         def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for shard, base, _ in (row for batch in batches for row in batch.itertuples(index=False)):
-                docs, offsets, tokens = (mapped(folder, shard, *x) for x in (("docs", "<i8"), ("offsets", "<u8"), ("tokens", "<u4")))
+            for shard, base in (row for batch in batches for row in batch.itertuples(index=False)):
+                docs, offsets, tokens = (mapped(folder, shard, *kind) for kind in kinds)
                 for a in range(0, len(docs), 10_000):
                     ids, spans = pd.Series(docs[a : a + 10_000]), offsets[a : a + 10_001].astype("i8")
                     yield pd.DataFrame({
                         "id": ids.astype("Int64").mask(ids == NULL_ID),
                         "start": spans[:-1] + base,
                         "n_tokens": np.diff(spans),
-                        "ids_crc32": [zlib.crc32(tokens[i:j]) for i, j in zip(spans, spans[1:], strict=False)],
+                        "ids_crc32": [zlib.crc32(tokens[i:j].astype("<u4")) for i, j in zip(spans, spans[1:], strict=False)],
                     })
 
         schema = "id long, start long, n_tokens long, ids_crc32 long"
         if not self.shards:
             return spark.createDataFrame([], schema)
-        shards = spark.createDataFrame(self.shards, "shard long, base long, n_docs long")
+        shards = spark.createDataFrame(self.shards, "shard long, base long")
         return shards.repartition(len(self.shards)).mapInPandas(documents, schema)
 
 
@@ -180,15 +183,15 @@ def write_token_files(
         first = next((b for b in batches if len(b)), None)
         if first is not None:
             shard = TaskContext.get().partitionId()
-            n_docs, n_tokens = _write(folder, shard, encoder(tokenizer_file, end_id), (b for part in ([first], batches) for b in part))
-            yield pd.DataFrame({"shard": [shard], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+            n_tokens, width = _write(folder, shard, encoder(tokenizer_file, end_id), (b for part in ([first], batches) for b in part))
+            yield pd.DataFrame({"shard": [shard], "n_tokens": [n_tokens], "width": [width]})
 
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(NULL_ID))).alias("id"), F.col(text_col).alias("text"))
     shards = (
         rows.repartitionByRange("id")
         .sortWithinPartitions("id", "text")
-        .mapInPandas(written, "shard long, n_docs long, n_tokens long")
+        .mapInPandas(written, "shard long, n_tokens long, width long")
     )
     done = sorted(map(tuple, keep(shards, "token-shards").collect()))  # one row per task
-    bases = accumulate((n for _, _, n in done), initial=0)
-    return TokenFiles(folder, [(shard, base, n_docs) for (shard, n_docs, _), base in zip(done, bases, strict=False)])
+    bases = accumulate((n for _, n, _ in done), initial=0)
+    return TokenFiles(folder, max((width for *_, width in done), default=4), [(shard, base) for (shard, *_), base in zip(done, bases, strict=False)])
