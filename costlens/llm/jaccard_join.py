@@ -236,3 +236,19 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         .join(by_set, "set", "left")
         .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
     )
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near copies: one of each group that :func:`similar_groups` finds.
+
+    Rows are told apart by id and text, so that rows which merely share an id are judged each for
+    itself; of equal ones a single one stays.  Rows without words are in no group and stay.
+    """
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    groups = keep(similar_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), words, percent, "key", "text"), "groups")
+    copies = keep(groups.where("key <> component_id").select("key").distinct(), "copies")
+    again = keep(groups.where("n_shingles > 0").groupBy("key").count().where("count > 1").select("key"), "repeated-rows")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(copies, "key", "left_anti")
+    if not again.isEmpty():
+        rows = rows.join(again, "key", "left_anti").union(rows.join(again, "key", "left_semi").dropDuplicates(["key"]))
+    return rows.select("row.*")

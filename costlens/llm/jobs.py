@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.llm.decontaminate import find_test_items
 from costlens.llm.jaccard_join import similar_groups
 from costlens.llm.mixing import mix_sources
+from costlens.llm.quality import score_quality
 from costlens.llm.secrets import find_secrets, secret_digest
 from costlens.llm.token_files import write_token_files
+from costlens.llm.toxicity import score_toxicity
 from costlens.llm.url_filter import Rule, judge_urls
 
 SITE_RULES = (
@@ -55,3 +58,18 @@ def token_output(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
     return similar_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learnt from the labelled ones."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document is prose or junk."""
+    return score_quality(_table(spark, folder, "documents"))
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which items of the benchmark."""
+    return find_test_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
