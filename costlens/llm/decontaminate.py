@@ -8,12 +8,12 @@ and Myers' bit-parallel algorithm then counts the edits around a hit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, item_id long, edits int, start long"
@@ -126,15 +126,18 @@ def without_test_items(
 ) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_test_items` finds nothing, with their columns."""
     for items in _blocks(benchmark, least_chars, block_chars):
+        docs = docs.where(_clean(items, error_share)(F.col(text_col)))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def clean(batches: Iterator[pd.Series], items: list[tuple[int, str]] = items) -> Iterator[pd.Series]:
-            known = Items(items, error_share)
-            for texts in batches:
-                yield pd.Series([not known.search(normal(text)) for text in texts], dtype=bool)
 
-        docs = docs.where(clean(F.col(text_col)))
-    return docs
+def _clean(items: list[tuple[int, str]], error_share: float) -> Callable[[Column], Column]:
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = Items(items, error_share)
+        for texts in batches:
+            yield pd.Series([not known.search(normal(text)) for text in texts], dtype=bool)
+
+    return clean
 
 
 def _blocks(benchmark: DataFrame, least_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:

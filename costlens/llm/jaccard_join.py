@@ -6,8 +6,8 @@ common.  The join works on few rows:
 
 1. Documents with the same set become one, and sets with the same prefix and size one group.
 2. Groups are indexed by the shingles of their prefixes; shingles of a single group are dropped.
-3. In every list of the index, groups of like size are compared with the first of them, and the
-   members of a group with its first member.  That joins most copies into components.
+3. In every list of the index, groups of like size are compared with the most typical of them, and
+   the members of a group with its first member.  That joins most copies into components.
 4. Only pairs in different components are left to compare.  They are formed between the
    components of a list, filtered by size, expanded to their members and verified.
 
@@ -163,11 +163,21 @@ def _may_be_similar(a: Column, b: Column, common: Column, percent: int) -> Colum
 
 
 def _first_pairs(index: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Each group with the first one of its lists among groups of like size; each member with its group's first."""
-    lists = index.withColumn("step", F.floor(F.log("size") / float(np.log(100 / percent))))
-    first = lists.groupBy("shingle", "step").agg(F.min(F.struct("group", "size")).alias("first"))
+    """Each group with the most typical one of its lists; each member with the first of its group.
+
+    The lists are split by size into overlapping steps, so that groups of like size meet.  A group
+    is typical if its shingles are in long lists: most copies are similar to the text that they
+    were made from, but often not to each other.
+    """
+    place = F.log("size") / float(np.log(100 / percent))
+    lists = index.withColumn("step", F.explode(F.array(F.floor(place) * 2, F.floor(place + 0.5) * 2 + 1)))
+    lengths = lists.groupBy("shingle", "step").agg(F.count("*").alias("length")).where("length > 1")
+    lists = keep(lists.join(lengths, ["shingle", "step"]), "lists")
+    typical = lists.groupBy("group").agg(F.sum("length").alias("weight"))
+    first = lists.join(typical, "group").groupBy("shingle", "step").agg(F.max(F.struct("weight", "group", "size")).alias("first"))
     between = (
         lists.join(first, ["shingle", "step"]).where("group <> first.group")
+        .select("shingle", "group", "size", "first").distinct()
         .groupBy("group", "size", "first").agg(F.count("*").alias("common"))
         .where(_may_be_similar(F.col("size"), F.col("first.size"), F.col("common"), percent))
         .select("group", F.col("first.group").alias("other"))
