@@ -11,6 +11,7 @@ from costlens.llm.decontaminate import find_test_items
 from costlens.llm.jaccard_join import similar_groups
 from costlens.llm.mixing import mix_sources
 from costlens.llm.quality import score_quality
+from costlens.llm.repeats import remove_repeats
 from costlens.llm.secrets import find_secrets, secret_digest
 from costlens.llm.token_files import write_token_files
 from costlens.llm.toxicity import score_toxicity
@@ -73,3 +74,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which items of the benchmark."""
     return find_test_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that stand elsewhere too."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
