@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costlens.llm.decontaminate import find_test_items
 from costlens.llm.jaccard_join import similar_groups
 from costlens.llm.mixing import mix_sources
+from costlens.llm.neighbours import near_vectors
 from costlens.llm.quality import score_quality
 from costlens.llm.repeats import remove_repeats
 from costlens.llm.secrets import find_secrets, secret_digest
@@ -86,3 +87,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of at least 0.93."""
+    return near_vectors(_table(spark, folder, "embeddings"))
