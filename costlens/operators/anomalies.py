@@ -205,7 +205,7 @@ def iterative_clean_baseline(
             F.lit(None).cast("long").alias("low"),
         ).alias("acc"),
     )
-    state, size = materialize(state, cut_lineage=True)
+    state, size = materialize(state)
 
     def step(acc: Column, x: Column) -> Column:
         c = x[CENTS] / F.lit(100.0)
@@ -255,7 +255,7 @@ def iterative_clean_baseline(
             .alias("cutoff"),
             F.col("walked").withField("done", finished).alias("acc"),
         )
-        nxt, _ = materialize(nxt, cut_lineage=True, count=False)
+        nxt, _ = materialize(nxt, count=False)
         state.unpersist()
         state = nxt
     values.unpersist()

@@ -26,7 +26,7 @@ from costlens.operators import (
 )
 from costlens.plans import incremental, refresh
 from costlens.plans.workspace import job_dir, run_label
-from costlens.sources import export, snapshot, validation
+from costlens.sources import export, fs, snapshot, validation
 from costlens.sources.csv_load import TABLE_COLUMNS
 from costlens.sources.tables import (
     COST_EXPORT_LINES,
@@ -411,8 +411,8 @@ def export_cost_records_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_cost_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Reload, snapshot, export and digest; resumable and rerunnable."""
-    run_dir = job_dir(spark, "nightly_cost_refresh", root)
+    """Reload, snapshot, export and digest; resumable, and run anew when the input files change."""
+    run_dir = job_dir(spark, "nightly_cost_refresh", fs.fingerprint(spark, f"{root}/cost_usage.parquet"))
     return refresh.nightly_refresh(spark, cost_records(spark, root), run_dir)
 
 

@@ -27,22 +27,15 @@ def broadcast_row_bound(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def materialize(df: DataFrame, cut_lineage: bool = False, count: bool = True) -> tuple[DataFrame, int]:
+def materialize(df: DataFrame, count: bool = True) -> tuple[DataFrame, int]:
     """Compute a small derived table once and return it with its row count.
 
-    By default the rows are cached; Spark recomputes lost blocks from lineage
-    if an executor goes away.  With ``cut_lineage`` (iterative jobs, whose
-    lineage would otherwise grow every round) they are written to the
-    session's checkpoint folder.  ``count=False`` skips counting (-1 is
-    returned) when the caller already knows the size.
+    The rows are written to the session's checkpoint folder.  Unlike cached rows they are never
+    taken for a later computation over the same path, whose files may have changed, and they
+    hold no memory.  ``count=False`` skips counting (-1 is returned).
     """
-    if cut_lineage:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    else:
-        df = df.cache()
-        if not count:
-            df.count()
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     return df, (df.count() if count else -1)
 
 

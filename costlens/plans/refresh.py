@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from costlens.functions.numeric import with_cents
 from costlens.operators import anomalies, digest, insights, views
+from costlens.plans.workspace import run_label
 from costlens.sources import fs
 from costlens.sources.csv_load import TABLE_COLUMNS
 from costlens.sources.export import export_frames, write_csv
-from costlens.sources.snapshot import publish_snapshot, read_snapshot, snapshot_path
+from costlens.sources.snapshot import publish_snapshot, read_snapshot
 from costlens.sources.versioned import read_current, replace_table
 
 
@@ -81,29 +82,25 @@ def nightly_refresh(spark: SparkSession, records: DataFrame, run_dir: str) -> Da
     """Run the refresh for one run key (``run_dir``) and return ``(artifact, row_count)``."""
     table_dir = f"{run_dir}/cost_table"
     snap_root = f"{run_dir}/snapshots"
-    version = "nightly"
     if not _done(spark, run_dir, "cost_table"):
         facts = with_cents(records).select(*TABLE_COLUMNS)
         path = replace_table(facts, table_dir)
         _mark(spark, run_dir, "cost_table", spark.read.parquet(path).count())
     if not _done(spark, run_dir, "snapshot"):
-        snap = snapshot_path(snap_root, version)
-        if fs.exists(spark, snap) and not fs.exists(spark, f"{snap}/_SUCCESS"):
-            # a stopped publish left an incomplete version: publish under a new label
-            version = f"{version}-retry"
+        # each try publishes under a label of its own, so a stopped one is never in the way
+        version = run_label()
         publish_snapshot(read_current(spark, table_dir), snap_root, version)
-        _mark(spark, run_dir, "snapshot", 0)
         spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(
             f"{run_dir}/_snapshot_version"
         )
+        _mark(spark, run_dir, "snapshot", 0)
     version = spark.read.json(f"{run_dir}/_snapshot_version").first()["version"]
     facts = read_snapshot(spark, snap_root, version)
     for name, df in cost_views(facts).items():
         if not _done(spark, run_dir, name):
             _mark(spark, run_dir, name, write_csv(df, f"{run_dir}/exports/{name}"))
     if not _done(spark, run_dir, "digest"):
-        rows = brief(facts)
-        rows.write.mode("overwrite").parquet(f"{run_dir}/digest")
-        _mark(spark, run_dir, "digest", spark.read.parquet(f"{run_dir}/digest").count())
+        brief(facts).coalesce(1).write.mode("overwrite").text(f"{run_dir}/digest")
+        _mark(spark, run_dir, "digest", spark.read.text(f"{run_dir}/digest", wholetext=True).count())
     counts = _step_counts(spark, run_dir).where(F.col("step") != "snapshot")
     return counts.select(F.col("step").alias("artifact"), "row_count")

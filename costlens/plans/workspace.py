@@ -23,7 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     if base:
         return base.rstrip("/")
     sc = spark.sparkContext
-    ckpt = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # the folder that is set, not the session's own below it: state must outlive the session
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/")
     if sc.master.startswith("local"):

@@ -38,12 +38,12 @@ class CostLoadError(ValueError):
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     """Scan a headed CSV export with every column as text (no inference)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a headed CSV export with column types inferred from the values."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
 
 
 def typed_costs(text: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.calendar import month_start, seconds_since_day_start, year_month
+from costlens.functions.calendar import seconds_since_day_start, year_month
 from costlens.functions.numeric import CENTS, round2, to_cents, with_cents
 from costlens.operators.records import RECORD_COLUMNS, RECORD_SCHEMA, latest_versions
 from costlens.plans import incremental
@@ -78,33 +78,19 @@ def _in_time(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.col("date").isNotNull() & ~late)
 
 
-def _usage_watermark(in_time: DataFrame, column: str, start: Column, slack_days: int) -> DataFrame:
-    """Add ``column`` (``start``, a usage date, as a UTC midnight) and a watermark on it.
-
-    Records arrive in arrival order and never before their usage day, so the
-    newest usage day of earlier batches is at most the arrival time of any
-    record now arriving.  A watermark ``LATE_LIMIT_DAYS + slack_days`` behind
-    that day therefore only passes over rows that arrived more than
-    ``LATE_LIMIT_DAYS`` after their day - rows :func:`_in_time` has already
-    left out - and lets Spark drop the state of groups that can no longer
-    change instead of keeping every day or month ever seen.
-    """
-    ts = F.timestamp_seconds(F.unix_date(start).cast("long") * DAY)
-    return in_time.withColumn(column, ts).withWatermark(column, f"{LATE_LIMIT_DAYS + slack_days} days")
-
-
 def daily_spend(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Daily spend per team and category, kept current as records (also late ones) arrive.
 
-    A streaming aggregation whose state is one row per day and series; rows
-    arriving more than 90 days after their usage day are excluded, and the
-    state of days that far behind the newest one is dropped.
+    A streaming aggregation whose state is one row per day and series, so it
+    does not grow with the records.  Rows arriving more than 90 days after their
+    usage day are excluded.  There is no watermark: a single record with a usage
+    date in the future would push it past records that arrive on time.
     """
     arrivals = with_cents(cost_stream(spark, source, max_files))
-    in_time = _usage_watermark(_in_time(arrivals), "_day", F.col("date"), 1)
-    agg = in_time.groupBy("_day", "date", "team", "resource_category").agg(
+    in_time = _in_time(arrivals)
+    agg = in_time.groupBy("date", "team", "resource_category").agg(
         F.sum(CENTS).alias("cents"), F.count(F.lit(1)).alias("record_count")
-    ).drop("_day")
+    )
     root = f"{work}/daily"
     run_available(agg.writeStream.outputMode("update").foreachBatch(keyed_updates(root)), _ckpt(work))
     cur = latest_per_key(
@@ -120,19 +106,18 @@ def daily_spend(spark: SparkSession, source: str, work: str, max_files: int | No
 def monthly_spend(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Monthly spend, row count and mean utilization per team and category, kept current.
 
-    The watermark is on the month's first day, a month plus a day wider than
-    the 90-day limit, so the state of a month is dropped once no in-time row
-    can reach it.
+    The state is one row per month and series; as for :func:`daily_spend`, no
+    watermark can drop records that arrive on time.
     """
     arrivals = with_cents(cost_stream(spark, source, max_files))
-    in_time = _usage_watermark(_in_time(arrivals), "_month", month_start(F.col("date")), 32)
+    in_time = _in_time(arrivals)
     agg = in_time.groupBy(
-        "_month", "team", "resource_category", year_month(F.col("date")).alias("year_month")
+        "team", "resource_category", year_month(F.col("date")).alias("year_month")
     ).agg(
         F.sum(CENTS).alias("cents"),
         F.count(F.lit(1)).alias("record_count"),
         F.avg("utilization").alias("avg_utilization"),
-    ).drop("_month")
+    )
     root = f"{work}/monthly"
     run_available(agg.writeStream.outputMode("update").foreachBatch(keyed_updates(root)), _ckpt(work))
     cur = latest_per_key(

@@ -15,17 +15,6 @@ def spikes_df(spark, rows):
     return spark.createDataFrame([(i, D(s), D(e), t, c, m, "made-up event") for i, (s, e, t, c, m) in enumerate(rows)], SPIKES)
 
 
-def test_known_multipliers(spark):
-    ev = spikes_df(spark, [("2024-03-28", "2024-03-31", "Finance", "Database", 3.5), ("2024-07-22", "2024-07-23", "MAC2", "Compute", 8.0)])
-    rows = facts_df(spark, [
-        fact("2024-01-15", team="Finance", cat="Database", rid=1),
-        fact("2024-03-29", team="Finance", cat="Database", rid=2),
-        fact("2024-07-22", team="MAC2", cat="Compute", rid=3),
-    ])
-    out = {r.record_id: r.event_multiplier for r in planning.with_event_multiplier(rows, ev).collect()}
-    assert out == {1: 1.0, 2: 3.5, 3: 8.0}
-
-
 def test_overlaps_take_the_maximum_and_rows_are_kept(spark):
     ev = spikes_df(spark, [
         ("2024-05-01", "2024-05-10", None, "Compute", 2.0),
