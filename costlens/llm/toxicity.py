@@ -121,7 +121,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 8, speed: float = 0
         chosen = order[place < np.where(label == 1, toxic_place, clean_place)]
         chosen = np.concatenate((chosen, rng.choice(np.flatnonzero(bags.label == 0), len(chosen) // 2))) if (bags.label == 0).any() else chosen
         rng.shuffle(chosen)
-        for batch in np.array_split(chosen, len(chosen) // 1024 + 1):
+        for batch in np.array_split(chosen, len(chosen) // 256 + 1):
             _step(model, seen, bags, batch, speed)
     return model
 
