@@ -59,11 +59,10 @@ class Scorer:
         for word in set(words).difference(self.known):
             found = parts(word)
             self.known[word] = sum(map(self.margins.__getitem__, found)) / len(found)
-        margin = self.offset
-        if words:
-            each = np.fromiter(map(self.known.__getitem__, words), float, len(words))
-            starts = np.arange(0, len(words), PASSAGE)
-            margin += (np.add.reduceat(each, starts) / PASSAGE).max()
+        if not words:
+            return 0.0
+        each = np.fromiter(map(self.known.__getitem__, words), float, len(words))
+        margin = self.offset + (np.add.reduceat(each, np.arange(0, len(words), PASSAGE)) / PASSAGE).max()
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
@@ -156,9 +155,8 @@ def score_toxicity(
     """One row per input row: id, ``held_out``, ``score`` from 0 to 1, ``predicted`` (0 or 1).
 
     ``labels`` has the id and ``toxic`` (0 or 1).  The model is fitted on a sample of at most about
-    ``most_fitted`` labelled documents that are not held out.  Only the text decides the score; a
-    null or empty one has no passages and gets the score of nothing said.  Without labels every
-    score is near 0.5 at most.  Repeated rows each get their row; other columns are left out.
+    ``most_fitted`` labelled documents that are not held out.  Only the text decides the score; one
+    that is null or has no words scores 0.  Without labels scores mean nothing.  Repeated rows each get their row; other columns are left out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), "toxic").where("toxic is not null").where(~held_out(F.col("id"))).distinct()
