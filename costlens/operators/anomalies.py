@@ -99,7 +99,8 @@ def cost_anomalies(
     out = flag_anomalies(joined, F.col("m"), F.col("s"), F.col("cost"), warn, critical)
     out = out.select(*by, *_anomaly_columns(keys))
     if sort:
-        out = out.orderBy(
+        # the sort samples its input first: dealt out, the few rows found are read again, not the facts
+        out = out.repartition(*series).orderBy(
             F.col("cost").desc(),
             *[F.col(c).asc_nulls_last() for c in (*by, "date", *keys, "resource_name")],
         )

@@ -2,9 +2,9 @@
 
 A cost record may arrive twice as an identical copy, or be restated later
 with the same ``record_id`` and a later ``ingested_at``.  The valid version
-is the latest arrival.  Resolving it is a hash aggregate keyed by
-``record_id`` with ``max_by``, which combines partially on the map side and
-never sorts a whole key group.
+is the latest arrival: ``max_by`` over the rows of a ``record_id``.  Spark sorts
+rows to aggregate whole records, and few records have several versions, so the
+rows are dealt out by key first and sorted once.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def latest_versions(
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order``, columns as stored."""
     others = [c for c in records.columns if c not in keys]
-    latest = records.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
+    latest = records.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
     cols = [F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in records.columns]
     return latest.select(*cols)
 

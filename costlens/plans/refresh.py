@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.numeric import with_cents
-from costlens.operators import anomalies, digest, insights, views
+from costlens.operators import anomalies, digest, insights, profile, views
 from costlens.plans.workspace import run_label
 from costlens.sources import fs
-from costlens.sources.csv_load import TABLE_COLUMNS
+from costlens.sources.csv_load import TABLE_COLUMNS, load_cost_table
 from costlens.sources.export import export_frames, write_csv
 from costlens.sources.snapshot import publish_snapshot, read_snapshot
 from costlens.sources.versioned import read_current, replace_table
@@ -37,9 +37,25 @@ def cost_views(facts: DataFrame) -> dict[str, DataFrame]:
 
 def register_views(facts: DataFrame) -> list[str]:
     """Expose the seven views to SQL (``spark.sql("SELECT * FROM VW_...")``)."""
-    for name, df in cost_views(facts).items():
+    found = cost_views(facts)
+    for name, df in found.items():
         df.createOrReplaceTempView(name)
-    return list(cost_views(facts))
+    return list(found)
+
+
+def load_and_publish(
+    spark: SparkSession, export: str, table_dir: str, snapshot_root: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Load a cost export, expose the seven views to SQL and publish a snapshot for exporters.
+
+    Returns the loaded table and its load counts (``metric``, ``value``).  A strict load that
+    fails raises before anything is replaced or published.
+    """
+    facts = load_cost_table(spark, export, table_dir, strict)
+    register_views(facts)
+    publish_snapshot(facts, snapshot_root, run_label())
+    counts = profile.load_summary(facts, spark.table("VW_COST_ANOMALIES"), spark.table("VW_UTILIZATION_EFFICIENCY"))
+    return facts, counts
 
 
 def brief(facts: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """Loading cost exports (headed CSV) into the typed cost table.
 
-``load_cost_table`` is strict: it reads every field as text, parses the nine
-table columns by name, and fails the whole load, before anything is written,
-when any present value does not parse.  The new table is written as a new
-version, so a failed load leaves the previous one in place.
+``load_cost_table`` reads every field as text and parses the nine table columns
+by name.  A strict load fails as a whole, before anything is written, when any
+present value does not parse; otherwise such rows are set aside, as text, in a
+table of rejects.  The new table is written as a new version, so a failed load
+leaves the previous one in place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,17 +69,27 @@ def first_cast_failure(text: DataFrame) -> tuple[str, str] | None:
     return None
 
 
-def load_cost_table(spark: SparkSession, path: str, table_dir: str) -> DataFrame:
-    """Strictly load the export at ``path`` as the new version of the cost table.
+def rejects_dir(table_dir: str) -> str:
+    """Where the rows are that the loads of a table set aside."""
+    return f"{table_dir.rstrip('/')}_rejects"
+
+
+def load_cost_table(spark: SparkSession, path: str, table_dir: str, strict: bool = True) -> DataFrame:
+    """Load the export at ``path`` as the new version of the cost table and return it.
 
-    Raises :class:`CostLoadError` naming an uncastable value; then nothing is
-    written.  Returns the loaded table.
+    A strict load raises :class:`CostLoadError` naming an uncastable value; then nothing is
+    written.  With ``strict=False`` rows that hold one go to the table at :func:`rejects_dir`.
     """
     text = read_export_text(spark, path)
-    failure = first_cast_failure(text)
-    if failure is not None:
-        col, value = failure
-        raise CostLoadError(f"column {col!r}: value {value!r} does not cast; nothing was loaded")
+    if strict:
+        failure = first_cast_failure(text)
+        if failure is not None:
+            col, value = failure
+            raise CostLoadError(f"column {col!r}: value {value!r} does not cast; nothing was loaded")
+    else:
+        uncastable = reduce(or_, (parse_error(c, F.col(c)) for c in TABLE_COLUMNS))
+        replace_table(text.where(uncastable), rejects_dir(table_dir))
+        text = text.where(~uncastable)
     written = replace_table(typed_costs(text), table_dir)
     return spark.read.parquet(written)
 
