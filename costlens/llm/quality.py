@@ -125,7 +125,11 @@ def quality_scorer(texts: DataFrame, most_fitted: int = 5000) -> Callable[[str],
     What the rules say is counted over all texts; the scorer is fitted on a sample of about
     ``most_fitted`` of them.
     """
-    voted = F.pandas_udf(lambda texts: texts.map(votes), "int", F.PandasUDFType.SCALAR)
+
+    @F.pandas_udf("int")
+    def voted(texts: pd.Series) -> pd.Series:
+        return texts.map(votes)
+
     written = texts.where("trim(text) <> ''")
     counts = written.select(voted("text").alias("votes")).groupBy("votes").count().toPandas()  # 3**7 rows at most
     weights, offset = np.zeros(FEATURES, np.float32), 0.0
