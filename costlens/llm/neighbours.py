@@ -2,11 +2,12 @@
 
 Every vector keeps a list of its nearest neighbours so far.  The lists start from random
 hyperplanes: vectors on the same sides of them are sorted next to each other and compared
-in small blocks.  Then each vector is compared with neighbours of its neighbours, which are
-likely to be near too, until the lists hardly change.  A list that is full of near copies may
-have missed some, so it is allowed to grow and goes on.  At last a sample of vectors is
-compared with all others; if too few of their near copies were found, more hyperplanes are
-drawn and the search goes on from there.
+in small blocks.  Then the neighbours of each vector, which are likely to be near each other
+too, are compared among themselves.  The search works in half
+precision and only has to join near copies to groups; inside a group all pairs are compared in
+double precision at the end.  Before that, a sample of vectors is compared with all others; if
+too few of their near copies are in their group, more hyperplanes are drawn and the search
+goes on from there.
 
 Equal vectors are one node with a count, however many there are.
 """
@@ -14,16 +15,22 @@ Equal vectors are one node with a count, however many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.llm.components import components
 from costlens.llm.storage import keep
 
 BLOCK = 64
+#: About how many vectors of a group are compared with as many others in one step.
+GROUP_BLOCK = 1000
+#: More than half precision can change a cosine.
+HALF_ERROR = 0.002
+PAIRS = "a long, b long, cosine float"
 
 
 def unit(vector) -> np.ndarray | None:
@@ -38,7 +45,7 @@ def unit(vector) -> np.ndarray | None:
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
-    """One row per group and different vector: ``node``, ``label``, ``unit``, ``copies``, smallest ``id``."""
+    """The rows that can have near copies: ``node`` (the same for equal vectors of a group), ``label``, ``unit``, ``id``."""
 
     @F.pandas_udf("binary")
     def units(vectors: pd.Series) -> pd.Series:
@@ -49,78 +56,150 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return usable.select(node, "label", "unit", "id")
 
 
-def _cosines(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``a``, ``b`` and their ``cosine``."""
+def _with_half(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with the vector in half precision as ``half``."""
 
-    @F.pandas_udf("double")
-    def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([float(np.dot(np.frombuffer(x), np.frombuffer(y))) if len(x) == len(y) else -2.0 for x, y in zip(a, b, strict=True)], dtype=float)
+    @F.pandas_udf("binary")
+    def half(units: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(u).astype("f2").tobytes() for u in units], dtype=object)
+
+    return nodes.withColumn("half", half("unit"))
 
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("unit").alias(f"unit_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", cosine("unit_a", "unit_b").alias("cosine"))
+
+def _first_linked(close: np.ndarray) -> np.ndarray:
+    """For each place the first one that it is connected to by ``close``, a symmetric matrix."""
+    first = np.arange(len(close))
+    while close.any():
+        least = np.minimum(first, np.where(close, first, len(close)).min(axis=1))
+        least = least[least]
+        if (least == first).all():
+            break
+        first = least
+    return first
 
 
-def _blocks(nodes: DataFrame, seeds: list[int], planes: int, nearest: int) -> DataFrame:
+def _compare(names: np.ndarray, halves: list[bytes], fresh: np.ndarray, least: np.ndarray, nearest: int, threshold: float) -> pd.DataFrame:
+    """Compare a few vectors, if one of the two is ``fresh``.
+
+    Gives each vector's ``nearest`` others with a cosine above its ``least``, and for near copies
+    a row without a cosine that joins them to the first of their group.
+    """
+    vectors = np.frombuffer(b"".join(halves), "f2").reshape(len(names), -1).astype("f4")
+    cosines = vectors @ vectors.T
+    cosines[~(fresh[:, None] | fresh)] = -3
+    np.fill_diagonal(cosines, -3)
+    best = np.argsort(-cosines, axis=1)[:, :nearest]
+    i, j = np.nonzero(np.take_along_axis(cosines, best, 1) > least[:, None])
+    j, first = best[i, j], _first_linked(cosines >= threshold - HALF_ERROR)
+    tied = np.flatnonzero(first != np.arange(len(first)))
+    found = np.concatenate((cosines[i, j], np.full(len(tied), np.nan, "f4")))
+    return pd.DataFrame({"a": names[np.concatenate((i, tied))], "b": names[np.concatenate((j, first[tied]))], "cosine": found})
+
+
+def _blocks(nodes: DataFrame, seeds: range, planes: int, nearest: int, threshold: float) -> DataFrame:
     """First neighbours: the nearest ones in blocks of vectors that lie on the same sides of random planes."""
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, part in batch.groupby(batch["unit"].str.len()):
-                vectors = np.stack([np.frombuffer(u) for u in part["unit"]])
+            for size, part in batch.groupby(batch["half"].str.len()):
+                vectors = np.stack([np.frombuffer(u, "f2") for u in part["half"]]).astype(float)
                 for seed in seeds:
-                    sides = vectors @ np.random.default_rng(seed).normal(size=(size // 8, planes)) > 0
-                    yield part.assign(seed=seed, size=size, code=sides @ (1 << np.arange(planes)))
+                    # Vectors on the same sides of all planes are sorted along one more direction.
+                    away = vectors @ np.random.default_rng(seed).normal(size=(size // 2, planes + 1))
+                    yield part.assign(seed=seed, size=size, code=(away[:, 1:] > 0) @ (1 << np.arange(planes)), along=away[:, 0])
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(["seed", "label", "size"]):
+                names, halves = part["node"].to_numpy(), part["half"].tolist()
                 for start in range(0, len(part), BLOCK // 2):
-                    block = part.iloc[start : start + BLOCK]
-                    vectors, names = np.stack([np.frombuffer(u) for u in block["unit"]]), block["node"].to_numpy()
-                    near = vectors @ vectors.T
-                    np.fill_diagonal(near, -3)
-                    best = np.argsort(-near, axis=1)[:, : min(nearest, len(block) - 1)]
-                    i = np.repeat(np.arange(len(block)), best.shape[1])
-                    yield pd.DataFrame({"a": names[i], "b": names[best.ravel()], "cosine": near[i, best.ravel()]})
+                    block = slice(start, start + BLOCK)
+                    n = len(names[block])
+                    yield _compare(names[block], halves[block], np.ones(n, bool), np.full(n, -2.0), nearest, threshold)
 
-    order = ["seed", "label", "size", "code", "node"]
-    by_code = nodes.select("node", "label", "unit").mapInPandas(coded, "node long, label string, unit binary, seed int, size int, code long")
-    return keep(by_code, "codes").repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compared, "a long, b long, cosine double")
+    order = ["seed", "label", "size", "code", "along"]
+    by_code = nodes.select("node", "label", "half").mapInPandas(coded, "node long, label string, half binary, seed int, size int, code long, along double")
+    return by_code.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compared, PAIRS)
 
 
-def _nearest(edges: DataFrame, length: Column | int, threshold: float) -> DataFrame:
-    """Each vector's list: its nearest neighbours up to ``length``, and all near copies found so far."""
+def _nearest(edges: DataFrame, nearest: int) -> DataFrame:
+    """Each vector's list: its nearest neighbours, and the ``turn`` that found them."""
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    edges = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return edges.withColumn("place", place).where((F.col("place") <= length) | (F.col("cosine") >= threshold))
-
+    edges = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("turn").alias("turn"))
+    return edges.withColumn("place", place).where(F.col("place") <= nearest).drop("place")
+
+
+def _next(lists: DataFrame, nodes: DataFrame, turn: int, nearest: int, threshold: float) -> DataFrame:
+    """Compare the neighbours of each vector, in either direction, if the last turn found one of the two."""
+    fresh = (F.col("turn") == turn - 1).alias("fresh")
+    both = lists.select(F.col("a").alias("via"), F.col("b").alias("node"), fresh).union(lists.select(F.col("b").alias("via"), F.col("a").alias("node"), fresh))
+    both = both.groupBy("via", "node").agg(F.max("fresh").alias("fresh"))
+    drawn = F.row_number().over(Window.partitionBy("via").orderBy(F.desc("fresh"), F.xxhash64("via", "node", F.lit(turn))))
+    some = both.withColumn("draw", drawn).where(F.col("draw") <= 2 * nearest)
+    last = lists.groupBy("a").agg(F.when(F.count("*") >= nearest, F.min("cosine")).otherwise(-2.0).alias("least"))
+    known = nodes.select("node", "half").join(last.withColumnRenamed("a", "node"), "node")
+    lists_of = [F.collect_list(c).alias(c) for c in ("node", "half", "fresh", "least")]
+    groups = some.join(known, "node").groupBy("via").agg(*lists_of).where(F.exists("fresh", lambda x: x) & (F.size("node") > 1))
 
-def _next(lists: DataFrame, nodes: DataFrame, turn: int, sampled: int) -> DataFrame:
-    """Compare vectors with neighbours of some of their neighbours; only pairs that are not in the lists yet."""
-    drawn = Window.partitionBy("a").orderBy(F.xxhash64("a", "b", F.lit(turn)))
-    both = lists.select("a", "b").union(lists.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    some = both.withColumn("draw", F.row_number().over(drawn)).where(F.col("draw") <= sampled).select("a", F.col("b").alias("via"))
-    pairs = some.join(lists.select(F.col("a").alias("via"), "b"), "via").where("a <> b").select("a", "b").distinct()
-    return _cosines(pairs.join(lists.select("a", "b"), ["a", "b"], "left_anti"), nodes)
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = zip(batch["node"], batch["half"], batch["fresh"], batch["least"], strict=True)
+            yield pd.concat([_compare(np.array(n), list(h), np.array(f, bool), np.array(x), nearest, threshold) for n, h, f, x in rows])
 
+    return groups.drop("via").mapInPandas(compared, PAIRS)
 
-def _recall(lists: DataFrame, nodes: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the near copies of sampled vectors that the lists hold, in one direction or the other."""
-    some = nodes.orderBy(F.xxhash64("node")).limit(sample).toPandas()  # a bounded number of vectors
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        groups = {k: (x["node"].to_numpy(), np.stack([np.frombuffer(u) for u in x["unit"]])) for k, x in some.groupby([some["label"], some["unit"].str.len()])}
-        for batch in batches:
-            for k, part in batch.groupby([batch["label"], batch["unit"].str.len()]):
-                if k in groups:
-                    names, vectors = groups[k]
-                    i, j = np.nonzero(vectors @ np.stack([np.frombuffer(u) for u in part["unit"]]).T >= threshold)
-                    yield pd.DataFrame({"a": names[i], "b": part["node"].to_numpy()[j]}).query("a != b")
+def _recalls(nodes: DataFrame, threshold: float, audited: int, few: int) -> dict[str, float]:
+    """Mean share of a vector's near copies that are in its ``part``.
 
-    true = keep(nodes.select("node", "label", "unit").mapInPandas(compared, "a long, b long"), "audit")
-    found = true.join(lists.union(lists.select("b", "a")).distinct(), ["a", "b"], "left_semi")
-    n = true.count()
-    return found.count() / n if n else 1.0
+    Vectors with up to ``few`` near copies and those with more have a mean each, so that a large
+    group cannot hide what small ones lack.  Vectors are sampled until ``audited`` of the first
+    kind have been compared with all others, or every vector has.
+    """
+    slices = nodes.count() // (4 * audited) + 1
+    seen, at, width = pd.DataFrame({"near": [], "found": []}), 0, 1
+    while at < slices and (seen["near"] <= few).sum() < audited:
+        some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(slices)).between(at, at + width - 1)).select("node", "label", "unit", "part").toPandas()  # a bounded number
+        at, width = at + width, min(2 * width, 16)
+
+        def compared(batches: Iterator[pd.DataFrame], some: pd.DataFrame = some) -> Iterator[pd.DataFrame]:
+            stack = lambda x: np.stack([np.frombuffer(u) for u in x["unit"]])
+            groups = {k: (x, stack(x)) for k, x in some.groupby([some["label"], some["unit"].str.len()])}
+            for batch in batches:
+                for k, part in batch.groupby([batch["label"], batch["unit"].str.len()]):
+                    if k in groups:
+                        own, vectors = groups[k]
+                        other = lambda c, own=own, part=part: own[c].to_numpy()[:, None] != part[c].to_numpy()
+                        close = (vectors @ stack(part).T >= threshold) & other("node")
+                        yield pd.DataFrame({"node": own["node"], "near": close.sum(1), "found": (close & ~other("part")).sum(1)}).query("near > 0")
+
+        counts = nodes.select("node", "label", "unit", "part").mapInPandas(compared, "node long, near long, found long")
+        seen = pd.concat([seen, counts.groupBy("node").agg(F.sum("near").alias("near"), F.sum("found").alias("found")).drop("node").toPandas()])
+    share, small = seen["found"] / seen["near"], seen["near"] <= few
+    return {k: float(x.mean()) for k, x in (("small groups", share[small]), ("large groups", share[~small])) if len(x)}
+
+
+def _linked(nodes: DataFrame) -> DataFrame:
+    """Blocks of each ``part`` with more than one node, each with each: ``part``, ``i``, ``j`` and ``block``, one of the two."""
+    sizes = nodes.groupBy("part").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    placed = nodes.join(sizes, "part").select("part", "node", "unit", "copies", "blocks", block)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    return placed.select("*", other).select("part", "node", "unit", "copies", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
+def _links(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Compare all vectors of a ``part``: ``node``, how many rows are linked to it (``others``), and a node ``to`` it is connected to."""
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors, block, names = np.stack([np.frombuffer(u) for u in rows["unit"]]), rows["block"].to_numpy(), rows["node"].to_numpy()
+        close = vectors @ vectors.T >= threshold
+        np.fill_diagonal(close, False)
+        if rows["i"].iloc[0] != rows["j"].iloc[0]:
+            close &= block[:, None] != block
+        return pd.DataFrame({"node": names, "others": close @ rows["copies"].to_numpy(), "to": names[_first_linked(close)]})
+
+    return _linked(nodes).groupBy("part", "i", "j").applyInPandas(compared, "node long, others long, to long")
 
 
 def near_vectors(
@@ -129,7 +208,6 @@ def near_vectors(
     nearest: int = 10,
     least_recall: float = 0.98,
     audited: int = 500,
-    most_rounds: int = 16,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     group_col: str = "label",
@@ -140,39 +218,40 @@ def near_vectors(
     more.  ``n_links`` counts the other rows that were found so, ``component_id`` is the smallest id
     reachable by links, and ``kept`` tells whether it is the row's own.  A row is linked with nothing
     if its group is null or its vector is null, empty, zero, or has null or non-finite parts.
-    No pair below the threshold is linked; a few above it may be missed, as ``least_recall`` allows.
+    No pair below the threshold is linked; a few above it may be missed.  The search ends only when
+    sampled vectors have ``least_recall`` of their near copies on average, those with few near copies
+    (up to ``nearest``) and those with more each; ``audited`` is how many of the former are sampled.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).cast("string").alias("label"), F.col(vector_col).alias("vector"))
     placed = keep(_nodes(rows), "vectors")
-    nodes = keep(placed.groupBy("node").agg(F.min("label").alias("label"), F.min("unit").alias("unit"), F.count("*").alias("copies"), F.min("id").alias("id")), "nodes")
+    nodes = placed.groupBy("node").agg(F.min("label").alias("label"), F.min("unit").alias("unit"), F.count("*").alias("copies"), F.min("id").alias("id"))
+    nodes = keep(_with_half(nodes), "nodes")
     most = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     planes = max(1, int(np.log2(most / BLOCK * 4 + 1)))
 
-    edges, seeds, turn = None, 0, 0
+    lists, ties, seeds, turn = None, [], 0, 0
     while True:
-        first = _blocks(nodes, list(range(seeds, seeds + 8)), planes, nearest)
-        seeds += 8
-        lists = keep(_nearest(first if edges is None else edges.union(first), nearest, threshold).drop("place"), "lists")
-        size = links = None
-        while turn < most_rounds:
-            turn += 1
-            found = keep(_next(lists if links is None else links, nodes, turn, 5).where(F.col("cosine") >= (threshold if links is not None else -1)), "found")
-            lists = keep(_nearest(lists.union(found), nearest, threshold).drop("place"), "lists")
-            close = lists.where(F.col("cosine") >= threshold)
-            before, size = size, close.count()
-            if before is not None and size <= before * 1.001:
+        found = keep(_blocks(nodes, range(seeds, seeds + 8), planes, nearest, threshold), "found")
+        seeds, last = seeds + 8, turn + 1
+        while True:
+            ties.append(found.where("cosine is null").select("a", "b"))
+            found = found.where("cosine is not null").withColumn("turn", F.lit(turn))
+            lists = keep(_nearest(found if lists is None else lists.union(found), nearest), "lists")
+            if turn == last:
                 break
-            links = keep(close, "links")
-        edges = lists
-        if turn >= most_rounds or _recall(lists.where(F.col("cosine") >= threshold).select("a", "b"), nodes, threshold, audited) >= least_recall:
+            turn += 1
+            found = keep(_next(lists, nodes, turn, nearest, threshold), "found")
+        turn += 1
+        joined = components(reduce(DataFrame.union, ties)).withColumnRenamed("id", "node")
+        grouped = keep(nodes.drop("half").join(joined, "node", "left").withColumn("part", F.coalesce("component_id", "node")).drop("component_id"), "grouped")
+        if all(x >= least_recall for x in _recalls(grouped, threshold, audited, nearest).values()):
             break
 
-    close = edges.where(F.col("cosine") >= threshold).select("a", "b")
-    close = keep(close.union(close.select("b", "a")).distinct(), "near-copies")
-    others = close.join(nodes.select(F.col("node").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))
-    joined = components(close).withColumnRenamed("id", "node")
+    links = keep(_links(grouped, threshold), "near-copies")
+    others = links.groupBy("node").agg(F.sum("others").alias("others"))
+    joined = components(links.select(F.col("node").alias("a"), F.col("to").alias("b"))).withColumnRenamed("id", "node")
     by_node = (
-        nodes.join(others.withColumnRenamed("a", "node"), "node", "left").join(joined, "node", "left")
+        nodes.join(others, "node", "left").join(joined, "node", "left")
         .select("node", "id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "node").alias("part"))
     )
     by_node = keep(by_node, "linked-nodes")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from costlens.llm import decontaminate, quality, secrets, suffix_sort, toxicity
+from costlens.llm import decontaminate, neighbours, quality, secrets, suffix_sort, toxicity
 from costlens.llm.components import components
 from costlens.llm.jaccard_join import one_of_each_group, similar_groups
 from costlens.llm.mixing import mix_sources, mixed_documents
@@ -187,6 +187,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(200, 204))
 
 
+def test_audit_of_near_copies_tells_small_groups_apart(spark):
+    rng = np.random.default_rng(1)
+    hot, pairs = np.repeat(rng.normal(size=(1, 16)), 60, 0), np.repeat(rng.normal(size=(10, 16)), 2, 0)
+    vectors = np.concatenate((hot, pairs)) + rng.normal(0, 0.01, (80, 16))
+    # The large group is found as a whole, the pairs are not found at all.
+    rows = [(i, "x", bytearray(neighbours.unit(v).tobytes()), 0 if i < 60 else i) for i, v in enumerate(vectors)]
+    nodes = spark.createDataFrame(rows, "node long, label string, unit binary, part long")
+    assert neighbours._recalls(nodes, 0.93, 500, 10) == {"small groups": 0.0, "large groups": 1.0}
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
