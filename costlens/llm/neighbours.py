@@ -3,7 +3,7 @@
 Every vector keeps a list of its nearest neighbours so far.  The lists start from random
 hyperplanes: vectors on the same sides of them are sorted next to each other and compared
 in small blocks.  Then the neighbours of each vector, which are likely to be near each other
-too, are compared among themselves.  The search works in half
+too, are compared among themselves, until the lists hardly change.  The search works in half
 precision and only has to join near copies to groups; inside a group all pairs are compared in
 double precision at the end.  Before that, a sample of vectors is compared with all others; if
 too few of their near copies are in their group, more hyperplanes are drawn and the search
@@ -228,16 +228,20 @@ def near_vectors(
     nodes = keep(_with_half(nodes), "nodes")
     most = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     planes = max(1, int(np.log2(most / BLOCK * 4 + 1)))
+    # How likely a random plane has two near copies on the same side; pairs further apart than 0.9 are left to the later turns.
+    same_side = 1 - np.arccos(np.clip(threshold, 0.9, 0.9999)) / np.pi
 
     lists, ties, seeds, turn = None, [], 0, 0
     while True:
-        found = keep(_blocks(nodes, range(seeds, seeds + 8), planes, nearest, threshold), "found")
-        seeds, last = seeds + 8, turn + 1
+        draws = int(np.ceil(np.log(1 - min(least_recall, 0.999)) / np.log(1 - same_side**planes)))
+        found = keep(_blocks(nodes, range(seeds, seeds + draws), planes, nearest, threshold), "found")
+        seeds, planes = seeds + draws, min(planes + 1, 62)
         while True:
             ties.append(found.where("cosine is null").select("a", "b"))
             found = found.where("cosine is not null").withColumn("turn", F.lit(turn))
             lists = keep(_nearest(found if lists is None else lists.union(found), nearest), "lists")
-            if turn == last:
+            size, fresh = lists.agg(F.count("*"), F.count_if(F.col("turn") == turn)).first()
+            if fresh <= size * 0.01:
                 break
             turn += 1
             found = keep(_next(lists, nodes, turn, nearest, threshold), "found")

@@ -197,6 +197,19 @@ def test_audit_of_near_copies_tells_small_groups_apart(spark):
     assert neighbours._recalls(nodes, 0.93, 500, 10) == {"small groups": 0.0, "large groups": 1.0}
 
 
+def test_near_vectors_from_a_poor_start(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 4)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(600, 24))
+    pairs, hot = base + rng.normal(0, 0.3, base.shape), rng.normal(size=24) + rng.normal(0, 0.1, (120, 24))
+    units = np.array([v / np.linalg.norm(v) for v in (*base, *pairs, *hot)])
+    rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(units)]
+    got = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    true = (units @ units.T >= 0.93).sum(1) - 1
+    linked = np.flatnonzero(true)
+    assert np.mean([got[i] == true[i] for i in linked]) > 0.995
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
