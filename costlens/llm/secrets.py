@@ -3,7 +3,8 @@
 A worklist starts with the text itself.  Every layer is scanned for credentials
 and searched for encoded parts: URL escapes, Unicode escapes, and base64, whose
 bytes may be compressed.  What decodes to text joins the worklist as a new
-layer, until nothing new turns up; a layer seen before is not opened again.
+layer, until nothing new turns up; a text seen before is opened again only if it
+was decoded from another place.
 Findings in a decoded layer are reported at the place in the original text that
 they were decoded from.
 """
@@ -125,11 +126,11 @@ def scan(text: str, most_inflated: int = 1 << 26) -> tuple[list[tuple[str, int,
     ``most_inflated`` bytes is not opened but counted.
     """
     found: dict[tuple[str, int, int], str] = {}
-    work, seen, oversize = [Layer(text)], {text}, 0
+    work, seen, oversize = [Layer(text)], {(text, 0, len(text))}, 0
 
     def push(layer: Layer | None) -> None:
-        if layer is not None and layer.text not in seen:
-            seen.add(layer.text)
+        if layer is not None and (key := (layer.text, *layer.place(0, len(layer.text)))) not in seen:
+            seen.add(key)
             work.append(layer)
 
     for layer in work:  # grows while it is read

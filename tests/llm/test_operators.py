@@ -52,6 +52,13 @@ def test_secrets_in_layers():
     assert secrets.scan("") == ([], 0) and secrets.scan("password=short secret:tiny") == ([], 0)
 
 
+def test_repeated_encoded_secret_is_found_at_each_place():
+    coded = base64.b64encode(f"password={'k' * 14}".encode()).decode()  # made up
+    text = f"one {coded} two {coded} %41 three"
+    found, _ = secrets.scan(text)
+    assert [text[a:b] for _, a, b, _ in found] == [coded, coded] and found[0][1] < found[1][1]
+
+
 def test_similar_groups_equal_brute_force(spark):
     texts = copies()
     for words, percent in ((4, 85), (5, 80)):
