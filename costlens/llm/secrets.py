@@ -36,7 +36,10 @@ LEAST_ASSIGNED = 12
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The letter of an escaped line break or tab is not part of it.
+BASE64 = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A further line of base64 that was broken into lines; line breaks may be written as escapes.
+NEXT_LINE = re.compile(r"""[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t>]*([A-Za-z0-9+/_-]+={0,2})(?=[ \t"'<,;)]*(?:[\r\n\\<]|$))""")
 URL_SAFE = str.maketrans("-_", "+/")
 
 FINDINGS = "array<struct<kind: string, start: long, end: long, layers: string>>"
@@ -104,6 +107,39 @@ def _unescaped(layer: Layer, pattern: re.Pattern, decode, name: str) -> Layer |
     return Layer("".join(out), layer, f"{layer.path}/{name}", begins, sources)
 
 
+def _base64_lines(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Runs of base64, each as the spans of its lines.
+
+    Lines go together if they are equally long; the last may be shorter, and so may the first,
+    which can begin behind other text.
+    """
+    at = 0
+    while m := BASE64.search(text, at):
+        lines, width = [m.span()], m.end() - m.start()
+        while text[lines[-1][1] - 1] != "=" and (n := NEXT_LINE.match(text, lines[-1][1])):
+            size = n.end(1) - n.start(1)
+            if size > width and len(lines) > 1:
+                break
+            lines.append(n.span(1))
+            if size < width:
+                break
+            width = size
+        yield lines
+        at = lines[-1][1]
+
+
+def _decoded(text: str, lines: list[tuple[int, int]], most: int) -> tuple[str, str] | None:
+    """What the base64 in ``lines`` stands for and the encodings it was under; None if it is no text."""
+    coded = "".join(text[a:b] for a, b in lines).rstrip("=").translate(URL_SAFE)
+    try:
+        data, path = base64.b64decode(coded + "=" * (-len(coded) % 4)), "/base64"
+        while (inner := _inflated(data, most)) is not None and inner != data:
+            data, path = inner, f"{path}/compressed"
+        return data.decode(), path
+    except (binascii.Error, UnicodeDecodeError):
+        return None
+
+
 def _inflated(data: bytes, most: int) -> bytes | None:
     """``data`` decompressed if it is a gzip or zlib stream; None if it is neither."""
     if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] != 0x78 or (data[0] << 8 | data[1]) % 31):
@@ -140,20 +176,25 @@ def scan(text: str, most_inflated: int = 1 << 26) -> tuple[list[tuple[str, int,
             push(_unescaped(layer, URL_ESCAPES, lambda x: bytes.fromhex(x.replace("%", "")).decode(), "url"))
         if "\\u" in layer.text:
             push(_unescaped(layer, UNICODE_ESCAPES, lambda x: bytes.fromhex(x.replace("\\u", "")).decode("utf-16-be"), "unicode"))
-        for m in BASE64.finditer(layer.text):
-            coded = m[0].rstrip("=").translate(URL_SAFE)
-            try:
-                data, path = base64.b64decode(coded + "=" * (-len(coded) % 4)), f"{layer.path}/base64"
-                while (inner := _inflated(data, most_inflated)) is not None and inner != data:
-                    data, path = inner, f"{path}/compressed"
-                decoded = data.decode()
-            except OverflowError:
-                oversize += 1
-                continue
-            except (binascii.Error, UnicodeDecodeError):
-                continue
-            if decoded:
-                push(Layer(decoded, layer, path, [0], [(m.start(), m.end(), False)]))
+        for lines in _base64_lines(layer.text):
+            # The first or last line may be a plain word; lines outside a run that is a text are tried by themselves.
+            n = len(lines)
+            runs = [(i, j) for i, j in ((0, n), (0, n - 1), (1, n), (1, n - 1)) if j - i > 1] + [(i, i + 1) for i in range(n)]
+            opened = (0, 0)
+            for i, j in runs:
+                if i < opened[1] and j > opened[0]:
+                    continue
+                try:
+                    decoded = _decoded(layer.text, lines[i:j], most_inflated)
+                except OverflowError:
+                    oversize += 1
+                    decoded = "", ""
+                if decoded is None:
+                    continue
+                if j - i > 1:
+                    opened = i, j
+                if decoded[0]:
+                    push(Layer(decoded[0], layer, layer.path + decoded[1], [0], [(lines[i][0], lines[j - 1][1], False)]))
     order = sorted(found.items(), key=lambda x: (x[0][1], KINDS.index(x[0][0]), x[0][2]))
     return [(*k, path) for k, path in order], oversize
 

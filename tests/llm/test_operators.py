@@ -59,6 +59,18 @@ def test_repeated_encoded_secret_is_found_at_each_place():
     assert [text[a:b] for _, a, b, _ in found] == [coded, coded] and found[0][1] < found[1][1]
 
 
+@pytest.mark.parametrize("pack", [bytes, zlib.compress])
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\\n"])
+def test_secrets_in_base64_of_several_lines(pack, end):
+    for seed in range(40):
+        secret = f"password={'k' * 30}"  # made up
+        coded = base64.b64encode(pack(f"{prose(seed, 25 + seed)} {secret} {prose(-seed, 30)}".encode())).decode()
+        lines = end.join(coded[i : i + 76] for i in range(0, len(coded), 76))
+        text = f"see:{end}{lines}{end}Regards{end}and more"
+        found, _ = secrets.scan(text)
+        assert [(kind, text[a:b].removesuffix(f"{end}Regards")) for kind, a, b, _ in found] == [("assign", lines)]
+
+
 def test_similar_groups_equal_brute_force(spark):
     texts = copies()
     for words, percent in ((4, 85), (5, 80)):
