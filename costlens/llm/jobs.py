@@ -17,6 +17,7 @@ from costlens.llm.secrets import find_secrets, secret_digest
 from costlens.llm.token_files import write_token_files
 from costlens.llm.toxicity import score_toxicity
 from costlens.llm.url_filter import Rule, judge_urls
+from costlens.llm.variants import group_variants
 
 SITE_RULES = (
     Rule("net", "/", "block"),
@@ -92,3 +93,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of at least 0.93."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words one letter apart in all documents, each with the frequent form it stands for."""
+    return group_variants(_table(spark, folder, "documents"))
