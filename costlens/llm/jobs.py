@@ -15,6 +15,7 @@ from costlens.llm.quality import score_quality
 from costlens.llm.repeats import remove_repeats
 from costlens.llm.secrets import find_secrets, secret_digest
 from costlens.llm.token_files import write_token_files
+from costlens.llm.top_products import top_products
 from costlens.llm.toxicity import score_toxicity
 from costlens.llm.url_filter import Rule, judge_urls
 from costlens.llm.variants import group_variants
@@ -98,3 +99,8 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Words one letter apart in all documents, each with the frequent form it stands for."""
     return group_variants(_table(spark, folder, "documents"))
+
+
+def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one."""
+    return top_products(_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
