@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.llm.collocations import collocations
 from costlens.llm.decontaminate import find_test_items
 from costlens.llm.jaccard_join import similar_groups
 from costlens.llm.mixing import mix_sources
@@ -104,3 +105,8 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the highest inner product for every twentieth one."""
     return top_products(_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations(_table(spark, folder, "documents"))
