@@ -16,16 +16,22 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "null")
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+WHITE_SPACE = " \t\n\v\f\r"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def strip_space(raw: Column) -> Column:
+    """The text without the white space around it, tabs and line breaks included."""
+    return F.btrim(raw, F.lit(WHITE_SPACE))
+
+
 def is_missing(raw: Column, trim: bool = False) -> Column:
-    v = F.trim(raw) if trim else raw
+    v = strip_space(raw) if trim else raw
     return raw.isNull() | v.isin(*MISSING_TOKENS)
 
 
 def _decimal(raw: Column) -> Column:
-    t = F.trim(raw)
+    t = strip_space(raw)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
 
 
@@ -57,7 +63,7 @@ def parse_flag(raw: Column) -> Column:
 
 
 def parse_int(raw: Column) -> Column:
-    t = F.trim(raw)
+    t = strip_space(raw)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 

@@ -26,10 +26,11 @@ from costlens.operators import (
 )
 from costlens.plans import incremental, refresh
 from costlens.plans.workspace import job_dir, run_label
-from costlens.sources import export, fs, snapshot, validation
+from costlens.sources import export, fs, snapshot, usd_load, validation
 from costlens.sources.csv_load import TABLE_COLUMNS
 from costlens.sources.tables import (
     COST_EXPORT_LINES,
+    EXCHANGE_RATES,
     PLANNED_SPIKES,
     SEASONAL_FACTORS,
     TEAM_BUDGETS,
@@ -386,6 +387,12 @@ def validate_cost_export(spark: SparkSession, root: str) -> DataFrame:
     return validation.validate_export(lines, f"{out}/cost_table", f"{out}/quarantine")
 
 
+def load_costs_in_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export lines in dollars; lines without a dollar amount go to quarantine."""
+    lines, rates = (read_table(spark, root, t) for t in (COST_EXPORT_LINES, EXCHANGE_RATES))
+    return usd_load.load_in_usd(lines, rates, job_dir(spark, "load_costs_in_usd", root))
+
+
 def publish_cost_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Publish the loaded cost table as a new snapshot; per-month counts of what was frozen."""
     snaps = f"{job_dir(spark, 'snapshots', root)}"

@@ -17,6 +17,7 @@ TEAM_GROWTH = "team_growth"
 SEASONAL_FACTORS = "seasonal_factors"
 WEEKDAY_FACTORS = "weekday_factors"
 PLANNED_SPIKES = "planned_spikes"
+EXCHANGE_RATES = "exchange_rates"
 
 
 def table_path(root: str, name: str) -> str:

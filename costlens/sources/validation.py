@@ -16,6 +16,7 @@ from costlens.functions.parsing import (
     parse_date,
     parse_error,
     parse_utilization,
+    strip_space,
 )
 from costlens.sources.csv_load import TABLE_COLUMNS, typed_costs
 from costlens.sources.versioned import replace_table
@@ -34,7 +35,7 @@ def export_rules() -> list[tuple[str, str, Column]]:
     """(rule, checked column, failure condition) for every rule of a line."""
     cost = parse_cost(F.col("cost"))
     util = parse_utilization(F.col("utilization"))
-    month = F.trim(F.col("month"))
+    month = strip_space(F.col("month"))
     return [
         ("date_invalid", "date", parse_date(F.col("date")).isNull()),
         ("team_missing", "team", _blank("team")),

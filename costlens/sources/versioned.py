@@ -18,13 +18,16 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return [d for d in names if fs.exists(spark, f"{table_dir}/{d}/_SUCCESS")]
 
 
-def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the new current version of the table; returns its folder."""
+def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet", parts: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the new current version of the table; returns its folder.
+
+    ``parts`` names columns whose values get a folder each.
+    """
     spark = df.sparkSession
     names = [d for d in fs.list_dirs(spark, table_dir) if d.startswith("v") and d[1:].isdigit()]
     nxt = max([int(d[1:]) for d in names], default=0) + 1
     path = f"{table_dir}/v{nxt:08d}"
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*parts).save(path)
     return path
 
 

@@ -16,6 +16,7 @@ TABLES = (
     "seasonal_factors",
     "weekday_factors",
     "planned_spikes",
+    "exchange_rates",
 )
 
 
