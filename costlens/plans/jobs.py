@@ -24,7 +24,7 @@ from costlens.operators import (
     records,
     views,
 )
-from costlens.plans import incremental, refresh
+from costlens.plans import clean, incremental, refresh
 from costlens.plans.workspace import job_dir, run_label
 from costlens.sources import export, fs, snapshot, usd_load, validation
 from costlens.sources.csv_load import TABLE_COLUMNS
@@ -336,6 +336,13 @@ def merge_cost_updates(spark: SparkSession, root: str) -> DataFrame:
     return incremental.merge_increments(cost_records(spark, root), table_dir)
 
 
+def clean_cost_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record once, under its team's official name; open cases also go to a review table."""
+    out = job_dir(spark, "clean_cost_records", root)
+    names = read_table(spark, root, TEAM_GROWTH)
+    return clean.write_clean_table(cost_records(spark, root), names, f"{out}/clean", f"{out}/review")
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 
