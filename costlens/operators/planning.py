@@ -136,19 +136,19 @@ def _required(value: Column, message: str) -> Column:
     return F.when(value.isNull(), F.raise_error(F.lit(message))).otherwise(value)
 
 
-def expected_cost(
+def planned_cost(
     budgets: DataFrame,
     growth: DataFrame,
     seasonal: DataFrame,
     weekdays: DataFrame,
     spikes: DataFrame,
-    start: dt.date | str = "2024-01-01",
-    days: int = 365,
+    start: dt.date | str,
+    days: int,
 ) -> DataFrame:
-    """Spread monthly budgets into expected daily spend.
+    """Spread monthly budgets into planned daily spend, not rounded (``planned_cost``).
 
     ``monthly_base / 30 * (1 + annual_growth) ^ (day_index / 365) * seasonal
-    factor * weekday factor * event multiplier``, rounded to the cent, one row
+    factor * weekday factor * event multiplier``, one row
     per budget row and day.  A team without growth, or a month or weekday
     without a factor, fails the job.
     """
@@ -175,7 +175,21 @@ def expected_cost(
         * weekday_v
         * F.col("event_multiplier")
     )
-    return grid.select("date", "day_index", "team", "resource_category", round2(value).alias("expected_cost"))
+    return grid.select("date", "day_index", "team", "resource_category", value.alias("planned_cost"))
+
+
+def expected_cost(
+    budgets: DataFrame,
+    growth: DataFrame,
+    seasonal: DataFrame,
+    weekdays: DataFrame,
+    spikes: DataFrame,
+    start: dt.date | str = "2024-01-01",
+    days: int = 365,
+) -> DataFrame:
+    """Expected daily spend of every budget: :func:`planned_cost`, rounded to the cent."""
+    planned = planned_cost(budgets, growth, seasonal, weekdays, spikes, start, days)
+    return planned.select("date", "day_index", "team", "resource_category", round2(F.col("planned_cost")).alias("expected_cost"))
 
 
 def budget_vs_actual_daily(

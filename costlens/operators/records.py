@@ -9,7 +9,7 @@ rows are dealt out by key first and sorted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.calendar import year_month
@@ -52,6 +52,29 @@ def current_cost_records(records: DataFrame) -> DataFrame:
     return latest_versions(records.select(*RECORD_COLUMNS))
 
 
+CHARGE, REVERSAL = "charge", "reversal"
+
+
+def version_changes(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """What each arrival changes: it adds a version of a record and takes back the one before.
+
+    Every version gives a row with ``entry`` 'charge' and its values of ``columns``; every version
+    but a record's first also a 'reversal' with those of the version just before.  ``posted_at`` is
+    when the version arrived, so the rows up to a moment tell what was known then.  Identical
+    repeats count once.
+    """
+    versions = records.select("record_id", F.col("ingested_at").alias("posted_at"), F.struct(*columns).alias("values"))
+    versions = versions.repartition("record_id").dropDuplicates(["record_id", "posted_at"])
+    before = F.lag("values").over(Window.partitionBy("record_id").orderBy("posted_at"))
+    entry = lambda kind, values: F.struct(F.lit(kind).alias("entry"), values.alias("values"))
+    both = versions.withColumn("before", before).select(
+        "record_id",
+        "posted_at",
+        F.explode(F.array_compact(F.array(entry(CHARGE, F.col("values")), F.when(F.col("before").isNotNull(), entry(REVERSAL, F.col("before")))))).alias("e"),
+    )
+    return both.select("record_id", "posted_at", "e.entry", "e.values.*")
+
+
 def duplicate_cost_rows(records: DataFrame) -> DataFrame:
     """Records delivered more than once: copies, distinct versions, first and last arrival.
 

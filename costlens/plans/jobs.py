@@ -17,6 +17,7 @@ from costlens.operators import (
     approx,
     calibration,
     digest,
+    forecast,
     insights,
     planning,
     profile,
@@ -25,6 +26,7 @@ from costlens.operators import (
     views,
 )
 from costlens.plans import clean, incremental, refresh
+from costlens.plans.joins import materialize
 from costlens.plans.workspace import job_dir, run_label
 from costlens.sources import export, fs, snapshot, usd_load, validation
 from costlens.sources.csv_load import TABLE_COLUMNS
@@ -40,6 +42,7 @@ from costlens.sources.tables import (
     cost_records,
     read_table,
 )
+from costlens.sources.versioned import replace_table
 
 
 def daily_cost_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +320,26 @@ def unplanned_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return out.orderBy(F.col("cost").desc(), *[F.col(c).asc_nulls_last() for c in ("date", "team", "resource_category", "resource_name")])
 
 
+FORECAST_START = "2024-01-01"
+ACCURACY_END = "2025-01-01"
+
+
+def forecast_daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend of every budgeted series for 2024 and January 2025, forecast month by month.
+
+    The errors of 2024 go to the accuracy table of the job's folder.
+    """
+    budgets, *factors = _planning(spark, root)
+    # Only the shape of the plan counts; its height comes from recent spend.
+    shape = budgets.withColumn("monthly_base", F.lit(30.0))
+    plan, _ = materialize(planning.planned_cost(shape, *factors, start="2023-12-01", days=428).drop("day_index"), count=False)
+    known, _ = materialize(forecast.known_spend(cost_records(spark, root)), count=False)
+    predicted, _ = materialize(forecast.forecast(known, plan, FORECAST_START), count=False)
+    accuracy = forecast.forecast_accuracy(predicted.where(F.col("date") < F.lit(ACCURACY_END).cast("date")), known)
+    replace_table(accuracy, f"{job_dir(spark, 'forecast_daily_spend', root)}/accuracy")
+    return predicted
+
+
 # ---------------------------------------------------------------- record versions
 
 
