@@ -8,6 +8,8 @@ DataFrames and can be reused on any cost table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from costlens.operators import (
     anomalies,
     approx,
     calibration,
+    commitments,
     digest,
+    drivers,
     forecast,
     insights,
     planning,
@@ -320,6 +324,17 @@ def unplanned_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return out.orderBy(F.col("cost").desc(), *[F.col(c).asc_nulls_last() for c in ("date", "team", "resource_category", "resource_name")])
 
 
+def plan_spend_commitments(spark: SparkSession, root: str) -> DataFrame:
+    """The daily commitment that would have saved most in 2024, per billing account and category."""
+    current = records.current_cost_records(cost_records(spark, root))
+    return commitments.best_commitments(current, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+
+
+def cost_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What made each series' monthly spend change: resources, billed days or daily cost."""
+    return drivers.cost_change_drivers(cost_facts(spark, root))
+
+
 FORECAST_START = "2024-01-01"
 ACCURACY_END = "2025-01-01"
 
