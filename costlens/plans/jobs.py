@@ -23,10 +23,12 @@ from costlens.operators import (
     drivers,
     forecast,
     insights,
+    levels,
     planning,
     profile,
     reconcile,
     records,
+    rollup,
     views,
 )
 from costlens.plans import clean, incremental, refresh
@@ -335,6 +337,16 @@ def cost_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     return drivers.cost_change_drivers(cost_facts(spark, root))
 
 
+def cost_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a series' daily spend moved to a lasting new level."""
+    return levels.level_shifts(records.current_cost_records(cost_records(spark, root)))
+
+
+def cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Spend and resource counts by month, account, team and category with all subtotals."""
+    return rollup.cost_rollup(cost_facts(spark, root))
+
+
 FORECAST_START = "2024-01-01"
 ACCURACY_END = "2025-01-01"
 
