@@ -17,6 +17,7 @@ from costlens.functions.calendar import with_calendar
 from costlens.operators import (
     anomalies,
     approx,
+    budgeting,
     calibration,
     commitments,
     digest,
@@ -31,7 +32,7 @@ from costlens.operators import (
     rollup,
     views,
 )
-from costlens.plans import clean, incremental, refresh
+from costlens.plans import clean, incremental, ledger, refresh
 from costlens.plans.joins import materialize
 from costlens.plans.workspace import job_dir, run_label
 from costlens.sources import export, fs, snapshot, usd_load, validation
@@ -347,6 +348,16 @@ def cost_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rollup.cost_rollup(cost_facts(spark, root))
 
 
+def plan_next_year_budgets(spark: SparkSession, root: str) -> DataFrame:
+    """The budgets of 2025 by month, from the spend of 2024; the bases go to the job's budget table."""
+    _, growth, *factors = _planning(spark, root)
+    cleaned = clean.clean_records(cost_records(spark, root), growth)
+    out, _ = materialize(budgeting.next_year_budgets(cleaned, growth, *factors, year=2024), count=False)
+    budgets = out.select("team", "resource_category", "monthly_base").distinct()
+    replace_table(budgets, f"{job_dir(spark, 'plan_next_year_budgets', root)}/team_budgets_2025")
+    return out
+
+
 FORECAST_START = "2024-01-01"
 ACCURACY_END = "2025-01-01"
 
@@ -393,6 +404,12 @@ def clean_cost_records(spark: SparkSession, root: str) -> DataFrame:
     return clean.write_clean_table(cost_records(spark, root), names, f"{out}/clean", f"{out}/review")
 
 
+def book_monthly_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Book all arrivals into the charge ledger and renew the monthly statement; the whole ledger."""
+    out = job_dir(spark, "book_monthly_charges", root)
+    return ledger.book_charges(cost_records(spark, root), f"{out}/ledger", f"{out}/statement")
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 
