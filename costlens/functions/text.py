@@ -1,7 +1,7 @@
-"""Number formatting for report text, done by Spark's ``format_number``.
+"""Text of reports and exports: numbers, and line breaks written as escapes.
 
-``format_number`` rounds halves to even on the exact binary value, which is
-how the digest is specified to print.
+Numbers are formatted by Spark's ``format_number``, which rounds halves to even on the exact
+binary value, as the digest is specified to print.
 """
 
 from __future__ import annotations
@@ -24,3 +24,22 @@ def fixed(x: Column, decimals: int) -> Column:
 def signed_fixed(x: Column, decimals: int) -> Column:
     """Like :func:`fixed` with a leading ``+`` for values above 0."""
     return F.concat(F.when(x > 0, F.lit("+")).otherwise(F.lit("")), fixed(x, decimals))
+
+
+# Line breaks are written as this sign and a letter, and so is the sign itself, which texts hardly ever hold.
+ESCAPE = "\u241b"
+_ESCAPED = ((ESCAPE, "e"), ("\n", "n"), ("\r", "r"))
+
+
+def on_one_line(text: Column) -> Column:
+    """The text with its line breaks escaped."""
+    for sign, letter in _ESCAPED:
+        text = F.replace(text, F.lit(sign), F.lit(ESCAPE + letter))
+    return text
+
+
+def with_line_breaks(text: Column) -> Column:
+    """The text that :func:`on_one_line` was given."""
+    for sign, letter in reversed(_ESCAPED):
+        text = F.replace(text, F.lit(ESCAPE + letter), F.lit(sign))
+    return text

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.calendar import year_month
-from costlens.functions.numeric import CENTS, money_mean, money_sum, round2, with_cents
+from costlens.functions.numeric import CENTS, money_sum, round2, with_cents
+from costlens.functions.summary import cost_count, cost_deviation, mean_cost
 from costlens.plans.joins import attach, broadcast_if_small, materialize
 
 SERIES = ("team", "resource_category")
@@ -43,9 +44,9 @@ def series_baseline(facts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     facts = with_cents(facts)
     present = facts.where(F.col(CENTS).isNotNull() & _keys_present(keys))
     stats = present.groupBy(*keys).agg(
-        money_mean().alias("m"),
-        F.stddev_samp("cost").alias("s"),
-        F.count(CENTS).alias("n"),
+        mean_cost(facts).alias("m"),
+        cost_deviation(facts).alias("s"),
+        cost_count(facts).alias("n"),
     )
     return stats.where(F.col("s") > 0)
 
@@ -83,17 +84,19 @@ def cost_anomalies(
     critical: float = 3.0,
     by: Sequence[str] = (),
     sort: bool = True,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Cost rows far above the mean of their series, with z-score and severity.
 
     One-sided and strict: a row is kept when ``cost > m + warn*s`` and is
     ``CRITICAL`` when ``cost > m + critical*s``.  The threshold shown is always
     the warning one.  ``by`` adds leading key columns (for example a billing
-    account) that are kept in the output.  Sorted by cost, highest first.
+    account) that are kept in the output.  Sorted by cost, highest first.  With a
+    ``summary`` of the rows by series, the baselines come from that.
     """
     facts = with_cents(facts)
     series = (*by, *keys)
-    stats = series_baseline(facts, series)
+    stats = series_baseline(facts if summary is None else summary, series)
     rows = facts.where(F.col(CENTS).isNotNull() & _keys_present(series))
     joined = attach(rows, stats, series)
     out = flag_anomalies(joined, F.col("m"), F.col("s"), F.col("cost"), warn, critical)

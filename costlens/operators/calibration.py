@@ -1,13 +1,13 @@
 """Planning factors estimated from actual cost records.
 
 Each estimate is a grouped aggregate to a handful of rows (weekdays, months,
-teams) plus a scalar reference (Monday's mean, the overall mean); the growth
+teams) and a reference over those rows (Monday's mean, the overall mean); the growth
 fit uses Spark's ``regr_slope`` over daily totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.calendar import weekday
@@ -19,11 +19,16 @@ def _priced(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("date").isNotNull() & F.col(CENTS).isNotNull())
 
 
+def _over_all(x: Column) -> Column:
+    """An aggregate over all of the few rows that are left after grouping."""
+    return x.over(Window.partitionBy(F.lit(0)))
+
+
 def calibrate_weekday_factors(facts: DataFrame) -> DataFrame:
     """Mean cost per weekday (Monday 0) and its ratio to Monday's mean, to 4 places."""
     rows = _priced(facts).withColumn("weekday", weekday(F.col("date")))
     means = rows.groupBy("weekday").agg(money_mean().alias("mean_cost"))
-    monday = rows.where(F.col("weekday") == 0).select(money_mean()).scalar()
+    monday = _over_all(F.max(F.when(F.col("weekday") == 0, F.col("mean_cost"))))
     return means.select(
         F.col("weekday").cast("int"),
         "mean_cost",
@@ -34,8 +39,8 @@ def calibrate_weekday_factors(facts: DataFrame) -> DataFrame:
 def calibrate_seasonal_factors(facts: DataFrame) -> DataFrame:
     """Mean cost per month of the usage date (years merged) relative to the overall mean."""
     rows = _priced(facts).withColumn("month", F.month("date"))
-    means = rows.groupBy("month").agg(money_mean().alias("mean_cost"))
-    overall = rows.select(money_mean()).scalar()
+    means = rows.groupBy("month").agg(money_mean().alias("mean_cost"), F.sum(CENTS).alias("cents"), F.count(CENTS).alias("n"))
+    overall = _over_all(F.sum("cents")) / (_over_all(F.sum("n")) * F.lit(100.0))
     return means.select(
         F.col("month").cast("int"),
         "mean_cost",

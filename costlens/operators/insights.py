@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.numeric import money_sum, with_cents
+from costlens.plans.joins import materialize
 
 
 def _top(df: DataFrame, order: list[Column], n: int, by: Sequence[str], rank: str) -> DataFrame:
@@ -30,8 +31,8 @@ def latest_month_changes(trend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     group).  The team is not shown, so equal rows of two teams collapse into one.
     """
     cols = ["resource_category", "year_month", "total_cost", "mom_pct_change"]
-    # a join with the newest month rather than a value fetched first: both sides
-    # share the trend's aggregation exchange, so the cost table is read once
+    # the trend is small and used twice: stored once, it costs one read of the cost table
+    trend, _ = materialize(trend.select(*by, *cols), count=False)
     newest = trend.groupBy(*by).agg(F.max("year_month").alias("year_month"))
     rows = trend.join(newest, [*by, "year_month"])
     out = rows.select(*by, *cols).distinct()

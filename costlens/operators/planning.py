@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.calendar import month_start, weekday, year_month
 from costlens.functions.numeric import CENTS, round2, with_cents
-from costlens.plans.joins import broadcast_if_small
+from costlens.plans.joins import broadcast_if_small, materialize
 
 # (event team given, event category given) -> join keys besides the date.
 PATTERNS = (
@@ -264,6 +264,7 @@ def planned_event_impact(facts: DataFrame, spikes: DataFrame) -> DataFrame:
         F.count(CENTS).alias("costs"),
         F.sum(CENTS).alias("cents"),
     )
+    daily, _ = materialize(daily, count=False)
     days = event_days(spikes)
     during_parts, total_parts = [], []
     for team_given, cat_given, keys in PATTERNS:

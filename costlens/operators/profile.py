@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.numeric import CENTS, money_mean, money_sum, round2, with_cents
+from costlens.functions.summary import count_where, row_count
 from costlens.operators.anomalies import SEVERITIES
 from costlens.operators.views import EFFICIENCY_LABELS
 
@@ -19,13 +20,13 @@ QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
 def _counts(df: DataFrame, rules: dict[str, Column], name: str, value: str) -> DataFrame:
     """One aggregate of ``count_if`` per rule, unpivoted to one row per rule."""
-    row = df.agg(*[F.count_if(cond).cast("long").alias(rule) for rule, cond in rules.items()])
+    row = df.agg(*[count_where(df, rule, cond).cast("long").alias(rule) for rule, cond in rules.items()])
     return row.unpivot([], list(rules), name, value)
 
 
 def load_summary(facts: DataFrame, anomalies: DataFrame, efficiency: DataFrame) -> DataFrame:
     """Four headline counts: raw records, anomalies, critical anomalies, overprovisioned."""
-    raw = facts.agg(F.count(F.lit(1)).alias("Raw records")).unpivot(
+    raw = facts.agg(row_count(facts).alias("Raw records")).unpivot(
         [], ["Raw records"], "metric", "value"
     )
     anomaly = _counts(
@@ -60,16 +61,9 @@ def monthly_total_spend(facts: DataFrame) -> DataFrame:
     return facts.groupBy("month").agg(round2(money_sum()).alias("total_cost"))
 
 
-def quality_report(
-    facts: DataFrame,
-    shares: DataFrame,
-    anomalies: DataFrame,
-    efficiency: DataFrame,
-    weekend: DataFrame,
-) -> DataFrame:
-    """Violations of every rule the cost table and its views must keep, one row per rule."""
-    facts = with_cents(facts)
-    table_rules = {
+def table_rules() -> dict[str, Column]:
+    """What counts as a violation in a row of the cost table."""
+    return {
         "date_null": F.col("date").isNull(),
         "team_null": F.col("team").isNull(),
         "resource_category_null": F.col("resource_category").isNull(),
@@ -80,8 +74,21 @@ def quality_report(
         "month_out_of_range": F.col("month").isNull() | ~F.col("month").between(1, 12),
         "quarter_invalid": F.col("quarter").isNull() | ~F.col("quarter").isin(*QUARTERS),
     }
+
+
+def quality_report(
+    facts: DataFrame,
+    shares: DataFrame,
+    anomalies: DataFrame,
+    efficiency: DataFrame,
+    weekend: DataFrame,
+) -> DataFrame:
+    """Violations of every rule the cost table and its views must keep, one row per rule.
+
+    ``facts`` may be a summary that has counted the :func:`table_rules`.
+    """
     parts = [
-        _counts(facts, table_rules, "rule", "violations"),
+        _counts(with_cents(facts), table_rules(), "rule", "violations"),
         _counts(
             shares,
             {"share_out_of_range": (F.col("pct_of_quarter_spend") < 0) | (F.col("pct_of_quarter_spend") > 100)},

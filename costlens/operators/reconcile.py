@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.numeric import CENTS, with_cents
+from costlens.functions.numeric import CENTS
+from costlens.functions.summary import row_count, summarize
 from costlens.operators import views
+from costlens.plans.joins import materialize
 
 
 def _cents_of(amount: str) -> Column:
@@ -23,10 +25,12 @@ def _total(df: DataFrame, amount: str = "total_cost") -> Column:
 
 def reconcile_view_totals(facts: DataFrame) -> DataFrame:
     """One row per check: ``check_name, left_value, right_value, matches``."""
-    facts = with_cents(facts)
     spark = facts.sparkSession
+    # Two reads of the cost table: one summed up by day for most views, one by resource.
+    efficiency = views.utilization_efficiency(facts)
+    facts, _ = materialize(summarize(facts, ["date", "quarter", "is_weekend", "team", "resource_category"]), count=False)
     grand = facts.select(F.sum(CENTS) / F.lit(100.0)).scalar()
-    rows = facts.select(F.count(F.lit(1)).cast("double")).scalar()
+    rows = facts.select(row_count(facts).cast("double")).scalar()
     daily = views.daily_cost_summary(facts)
     ends = daily.groupBy("team", "resource_category").agg(
         F.max_by(
@@ -45,7 +49,7 @@ def reconcile_view_totals(facts: DataFrame) -> DataFrame:
         ("daily_total", _total(daily), grand),
         ("monthly_total", _total(views.monthly_cost_trend(facts)), grand),
         ("share_total", _total(views.team_cost_share(facts)), grand),
-        ("efficiency_total", _total(views.utilization_efficiency(facts)), grand),
+        ("efficiency_total", _total(efficiency), grand),
         ("weekend_count", weekend.select(F.sum("record_count").cast("double")).scalar(), rows),
         ("running_total_end", broken, F.lit(0.0)),
     ]

@@ -15,26 +15,17 @@ from pyspark.sql import functions as F
 from costlens.functions.calendar import month_start, year_month
 from costlens.functions.numeric import (
     CENTS,
-    money_mean,
     money_sum,
     pct_change,
     pct_of,
     round2,
     with_cents,
 )
+from costlens.functions.summary import mean_cost, mean_utilization, row_count
+from costlens.plans.joins import materialize
 
 SERIES = ("team", "resource_category")
 
-VIEW_NAMES = (
-    "VW_DAILY_COST_SUMMARY",
-    "VW_MONTHLY_COST_TREND",
-    "VW_TEAM_COST_SHARE",
-    "VW_COST_ANOMALIES",
-    "VW_UTILIZATION_EFFICIENCY",
-    "VW_WEEKEND_VS_WEEKDAY",
-    "VW_TOP_EXPENSIVE_DAYS",
-)
-
 
 def _asc(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -64,7 +55,7 @@ def daily_cost_summary(facts: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     facts = with_cents(facts)
     daily = facts.groupBy("date", *keys, "quarter").agg(
         F.sum(CENTS).alias("total_cents"),
-        F.avg("utilization").alias("avg_utilization"),
+        mean_utilization(facts).alias("avg_utilization"),
     )
     return daily.select(
         "date",
@@ -122,7 +113,7 @@ def monthly_cost_trend(facts: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
         *keys,
     ).agg(
         money_sum().alias("total_cost"),
-        F.avg("utilization").alias("avg_utilization"),
+        mean_utilization(facts).alias("avg_utilization"),
     )
     out = _previous_present(monthly, keys, ("month_start", "quarter"))
     return out.select(
@@ -186,6 +177,7 @@ def category_month_changes(facts: DataFrame) -> DataFrame:
         "resource_category", year_month(F.col("date")).alias("year_month")
     ).agg(money_sum().alias("total_cost"))
     out = _previous_present(monthly, ("resource_category",), ("year_month",))
+    out, _ = materialize(out, count=False)
     newest = out.agg(F.max("year_month").alias("year_month"))
     return out.join(newest, "year_month").select(
         "resource_category", "year_month", "total_cost", "mom_pct_change"
@@ -259,8 +251,8 @@ def utilization_efficiency(
     facts = with_cents(facts)
     keys = (*by, "team", "resource_category", "resource_name")
     agg = facts.groupBy(*keys).agg(
-        money_mean().alias("avg_daily_cost"),
-        F.avg("utilization").alias("avg_utilization"),
+        mean_cost(facts).alias("avg_daily_cost"),
+        mean_utilization(facts).alias("avg_utilization"),
         money_sum().alias("total_cost"),
     )
     return agg.withColumn(
@@ -286,9 +278,9 @@ def weekend_vs_weekday(facts: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     """Mean and total cost and row count per series, split by the stored weekend flag."""
     facts = with_cents(facts)
     return facts.groupBy(*keys, "is_weekend").agg(
-        round2(money_mean()).alias("avg_cost"),
+        round2(mean_cost(facts)).alias("avg_cost"),
         round2(money_sum()).alias("total_cost"),
-        F.count(F.lit(1)).alias("record_count"),
+        row_count(facts).alias("record_count"),
     )
 
 

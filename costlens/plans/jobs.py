@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.functions.calendar import with_calendar
+from costlens.functions.calendar import month_start, with_calendar
+from costlens.functions.summary import summarize
 from costlens.operators import (
     anomalies,
     approx,
@@ -207,14 +208,21 @@ def top_overprovisioned_by_account(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- profile and digest
 
 
+def _monthly_summary(facts: DataFrame, by: tuple[str, ...] = (), **counts: Column) -> DataFrame:
+    """The cost rows summed up by month, series and resource: all that the reports need but single anomalies.
+
+    ``date`` is the first day of the month.
+    """
+    keys = [*by, month_start(F.col("date")).alias("date"), "quarter", "is_weekend", "team", "resource_category", "resource_name"]
+    return materialize(summarize(facts, keys, **counts), count=False)[0]
+
+
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Raw, anomaly, critical and overprovisioned counts."""
     facts = cost_facts(spark, root)
-    return profile.load_summary(
-        facts,
-        anomalies.cost_anomalies(facts, sort=False),
-        views.utilization_efficiency(facts),
-    )
+    summary = _monthly_summary(facts)
+    found, _ = materialize(anomalies.cost_anomalies(facts, sort=False, summary=summary).select("severity"), count=False)
+    return profile.load_summary(summary, found, views.utilization_efficiency(summary))
 
 
 def team_cost_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -230,39 +238,43 @@ def monthly_total_spend(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations of each table and view rule."""
     facts = cost_facts(spark, root)
+    summary = _monthly_summary(facts, **profile.table_rules())
     return profile.quality_report(
-        facts,
-        views.team_cost_share(facts),
-        anomalies.cost_anomalies(facts, sort=False),
-        views.utilization_efficiency(facts),
-        views.weekend_vs_weekday(facts),
+        summary,
+        views.team_cost_share(summary),
+        anomalies.cost_anomalies(facts, sort=False, summary=summary),
+        views.utilization_efficiency(summary),
+        views.weekend_vs_weekday(summary),
     )
 
 
-def _digest_inputs(facts: DataFrame, by: tuple[str, ...] = ()) -> tuple[DataFrame, ...]:
+def _digest_inputs(facts: DataFrame, summary: DataFrame, by: tuple[str, ...] = ()) -> tuple[DataFrame, ...]:
+    found = anomalies.cost_anomalies(facts, by=by, sort=False, summary=summary)
     return (
-        insights.latest_month_changes(_trend(facts, by), by=by),
-        insights.top_spending_teams(facts, by=by),
-        insights.top_critical_anomalies(anomalies.cost_anomalies(facts, by=by, sort=False), by=by),
-        insights.top_overprovisioned(views.utilization_efficiency(facts, by=by), by=by),
+        insights.latest_month_changes(_trend(summary, by), by=by),
+        insights.top_spending_teams(summary, by=by),
+        insights.top_critical_anomalies(found, by=by),
+        insights.top_overprovisioned(views.utilization_efficiency(summary, by=by), by=by),
     )
 
 
 def digest_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the spend brief by section and position."""
-    return digest.digest_lines(*_digest_inputs(cost_facts(spark, root)))
+    facts = cost_facts(spark, root)
+    return digest.digest_lines(*_digest_inputs(facts, _monthly_summary(facts)))
 
 
 def build_spend_digest(spark: SparkSession, root: str) -> DataFrame:
     """The text metrics brief."""
-    return digest.spend_digest(digest.digest_lines(*_digest_inputs(cost_facts(spark, root))))
+    return digest.spend_digest(digest_lines(spark, root))
 
 
 def spend_digest_by_account(spark: SparkSession, root: str) -> DataFrame:
     """One brief per billing account, from that account's records only."""
     facts = cost_facts(spark, root)
-    lines = digest.digest_lines(*_digest_inputs(facts, ACCOUNT), by=ACCOUNT)
-    return digest.spend_digest(lines, by=ACCOUNT, groups=facts.select(*ACCOUNT))
+    summary = _monthly_summary(facts, ACCOUNT)
+    lines = digest.digest_lines(*_digest_inputs(facts, summary, ACCOUNT), by=ACCOUNT)
+    return digest.spend_digest(lines, by=ACCOUNT, groups=summary.select(*ACCOUNT))
 
 
 # ---------------------------------------------------------------- planning

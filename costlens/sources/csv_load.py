@@ -14,8 +14,10 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from costlens.functions.parsing import PARSERS, parse_error
+from costlens.functions.text import with_line_breaks
 from costlens.sources.versioned import replace_table
 
 TABLE_COLUMNS = (
@@ -40,14 +42,23 @@ class CostLoadError(ValueError):
     """A value of the export does not cast; nothing was loaded."""
 
 
+def _read_csv(spark: SparkSession, path: str, infer: bool) -> DataFrame:
+    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", infer).csv(path)
+    names = [f"`{f.name.replace('`', '``')}`" for f in df.schema]
+    return df.select(*[with_line_breaks(F.col(n)).alias(f.name) if f.dataType == StringType() else F.col(n) for n, f in zip(names, df.schema)])
+
+
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a headed CSV export with every column as text (no inference)."""
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    """Scan a headed CSV export with every column as text (no inference).
+
+    Every record is one line; line breaks within a text are read from their escapes.
+    """
+    return _read_csv(spark, path, infer=False)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a headed CSV export with column types inferred from the values."""
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
+    return _read_csv(spark, path, infer=True)
 
 
 def typed_costs(text: DataFrame) -> DataFrame:

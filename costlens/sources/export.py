@@ -3,8 +3,10 @@
 Values are formatted in Spark before writing: NULL is an empty field,
 booleans are ``True``/``False``, dates ``yyyy-MM-dd`` and doubles plain
 decimal text without an exponent (the shortest text that reads back as the
-same double).  Leading and trailing spaces of text are kept.  Row counts are
-collected while writing, with an observation, not by a second pass.
+same double).  Leading and trailing spaces of text are kept.  Line breaks within a
+text are escaped: with one record on one line, any part of a large file can be
+read by itself.  Row counts are collected while writing, with an observation, not
+by a second pass.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlens.functions.text import on_one_line
+
 CSV_OPTIONS = {
     "escape": '"',  # a quote within a field is doubled, as standard CSV readers expect
     "header": "true",
@@ -41,6 +45,8 @@ def csv_ready(df: DataFrame) -> DataFrame:
             c = plain_decimal(c)
         elif isinstance(f.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
+        elif isinstance(f.dataType, T.StringType):
+            c = on_one_line(c)
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
