@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.components import components
 from costlens.llm.hashing import SpanHashes, mix
-from costlens.llm.storage import keep
+from costlens.llm.storage import keep, portions
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -66,7 +66,7 @@ def _common_shingles(rows: DataFrame, words: int, most: int) -> np.ndarray:
     """The most common shingles, sorted.  Any set of shingles keeps the join exact; common ones keep it fast."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingle_set(t, words) for t in batch["text"]]
             shingles, n = np.unique(np.concatenate(sets), return_counts=True)
             yield pd.DataFrame({"shingle": shingles.view("i8")[n > 2], "n": n[n > 2]})
@@ -96,7 +96,7 @@ def _prefixes(rows: DataFrame, words: int, percent: int, common: np.ndarray) ->
         return np.concatenate((found[~is_common], found[is_common]))[:length]
 
     def prefixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingle_set(text, words) for text in batch["text"]]
             prefixes = [prefix(x) for x in sets]
             yield pd.DataFrame({
@@ -125,7 +125,7 @@ def _shingles(rows: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(shared.value).astype(bool)
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingle_set(text, words) for text in batch["text"][bits[batch["id"].to_numpy("i8") % ID_BITS]]]
             yield pd.DataFrame({"set": [digest(x) for x in sets], "shingles": [x.tobytes() for x in sets]})
 

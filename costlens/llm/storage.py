@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.plans.workspace import ensure_checkpoint_dir
@@ -22,3 +25,15 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     spark, path = df.sparkSession, fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def portions(batches: Iterator[pd.DataFrame], most: int = 4_000_000, column: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in portions with about ``most`` characters, so that memory does not depend on how long texts are.
+
+    A longer text is a portion of its own.
+    """
+    for batch in batches:
+        size = batch[column].str.len().fillna(0).to_numpy("i8") if len(batch) else np.empty(0, "i8")
+        portion = (np.cumsum(size) - size) // most
+        for _, rows in batch.groupby(portion, sort=False):
+            yield rows
