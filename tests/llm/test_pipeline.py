@@ -1,10 +1,10 @@
-"""The stages of the corpus pipeline over small tables made up for the test."""
+"""The stages of the corpus pipeline over small tables."""
 
 import os
-import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from costlens.llm.storage import portions
@@ -15,22 +15,16 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 
 
-def sentences(r, n):
-    words = "the river runs past old houses and people walk there every day with their friends to see how boats come in from far away".split()
-    return " ".join(" ".join(r.choices(words, k=12)).capitalize() + "." for _ in range(n))
-
-
-def test_all_stages(spark, tmp_path):
-    r = random.Random(3)
-    texts = [sentences(r, 12) for _ in range(40)]
-    item = sentences(r, 3)
-    rows = [(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate([*texts, texts[0], texts[1] + " End.", sentences(r, 5) + " " + item + " " + sentences(r, 5), "### $$ 1 1 1 1 1 1 1", None, ""])]
-    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    got = corpus_pipeline.run(spark, str(tmp_path))
-    kept = {x.doc_id for x in got.collect()}
-    assert {"doc_id", "start", "n_tokens"} <= set(got.columns)
-    assert len(kept) >= 20 and kept <= set(range(42)) and len(kept & {0, 40}) <= 1 and len(kept & {1, 41}) <= 1
+def test_all_stages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    got = corpus_pipeline.run(spark, sf001)
+    places = sorted((x.start, x.n_tokens) for x in got.collect())
+    # The token files hold the documents one after another.
+    assert len(places) > 50 and all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
+    kept = docs.join(got.select("doc_id").distinct(), "doc_id")
+    assert kept.count() == kept.select("text").distinct().count() == got.select("doc_id").distinct().count()
+    leaked = kept.join(spark.read.parquet(f"{sf001}/benchmark.parquet").withColumnRenamed("text", "item"), F.col("text").contains(F.col("item")))
+    assert leaked.isEmpty()
 
 
 def test_no_documents(spark, tmp_path):
