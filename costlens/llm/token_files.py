@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm.storage import fresh_folder, keep
+from costlens.llm.storage import fresh_folder, keep, portions
 
 NULL_ID = np.iinfo("<i8").min
 #: White space of Unicode, and letters that a fast path below knows.
@@ -107,7 +107,7 @@ def _write(folder: str, shard: int, encoder: Encoder, batches: Iterator[pd.DataF
     mark, names = uuid.uuid4().hex, {kind: f"{path}/{shard:06d}.{kind}" for kind in ("tokens", "offsets", "docs")}
     files = {kind: store.open_output_stream(f"{name}.{mark}") for kind, name in names.items()}
     at = 0
-    for batch in batches:
+    for batch in portions(batches):
         files["docs"].write(batch["id"].to_numpy("<i8").tobytes())
         starts = []
         for ids in encoder.encode(batch["text"].tolist()):
