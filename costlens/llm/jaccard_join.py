@@ -9,7 +9,7 @@ common.  The join works on few rows:
 3. In every list of the index, groups of like size are compared with the most typical of them, and
    the members of a group with its first member.  That joins most copies into components.
 4. Only pairs in different components are left to compare.  They are formed between the
-   components of a list, filtered by size, expanded to their members and verified.
+   components of a list if sizes and places in the order allow, expanded to their members and verified.
 
 So no link between components is missed, while a list of many copies of one text costs a
 comparison for each copy, not for each pair.
@@ -162,6 +162,16 @@ def _may_be_similar(a: Column, b: Column, common: Column, percent: int) -> Colum
     return sizes_fit & ((common + F.greatest(rest(a), rest(b))) * (100 + percent) >= (a + b) * percent)
 
 
+def _reach(least: Column, low_a: Column, high_a: Column, low_b: Column, high_b: Column, percent: int) -> Column:
+    """Whether sets with sizes in these ranges can be similar if they meet in a shingle with ``least`` shingles from it on.
+
+    The first shingle that two sets have in common has all others behind it in both sets, so the
+    shorter rest bounds what they share.  Where a text's own shingles come first, this tells texts
+    apart that are nearly similar, before a pair of them is formed.
+    """
+    return (high_a * 100 >= low_b * percent) & (high_b * 100 >= low_a * percent) & (least * (100 + percent) >= (low_a + low_b) * percent)
+
+
 def _first_pairs(index: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Each group with the most typical one of its lists; each member with the first of its group.
 
@@ -195,14 +205,16 @@ def _other_pairs(index: DataFrame, members: DataFrame, joined: DataFrame, percen
     lists = index.join(parts, "group")
     mixed = lists.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
     lists = keep(lists.join(mixed, "shingle"), "mixed-lists")
-    ends = lambda c: lists.select("shingle", F.col("part").alias(f"part_{c}")).distinct()
-    side = lambda c: lists.select("shingle", *(F.col(x).alias(f"{x}_{c}") for x in ("part", "group", "size")))
+    ranges = lists.groupBy("shingle", "part").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("rest"))
+    ends = lambda c: ranges.select("shingle", *(F.col(x).alias(f"{x}_{c}") for x in ("part", "low", "high", "rest")))
+    side = lambda c: lists.select("shingle", *(F.col(x).alias(f"{x}_{c}") for x in ("part", "group", "size", "rest")))
+    rest, size_a, size_b = F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b")
+    parts_meet = (F.col("part_a") < F.col("part_b")) & _reach(rest, *(F.col(x) for x in ("low_a", "high_a", "low_b", "high_b")), percent)
+    met = ends("a").join(ends("b"), "shingle").where(parts_meet).select("shingle", "part_a", "part_b")
     between = (
-        ends("a").join(ends("b"), "shingle").where("part_a < part_b")
-        .join(side("a"), ["shingle", "part_a"]).join(side("b"), ["shingle", "part_b"])
-        .groupBy("group_a", "part_a", "size_a", "group_b", "part_b", "size_b").agg(F.count("*").alias("common"))
-        .where(_may_be_similar(F.col("size_a"), F.col("size_b"), F.col("common"), percent))
-        .select("group_a", "part_a", "group_b", "part_b")
+        met.join(side("a"), ["shingle", "part_a"]).join(side("b"), ["shingle", "part_b"])
+        .where(_reach(rest, size_a, size_a, size_b, size_b, percent))
+        .select("group_a", "part_a", "group_b", "part_b").distinct()
     )
     several = parts.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("group")
     inside = parts.join(several, "group")
@@ -229,7 +241,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     full = found.where("size > 0 and id is not null")
     members = keep(full.groupBy("set", "group", "size").agg(F.min("id").alias("id")), "members")
 
-    postings = full.select(F.explode("prefix").alias("shingle"), "group", "size")
+    postings = full.select(F.posexplode("prefix").alias("place", "shingle"), "group", "size")
+    postings = postings.select("shingle", "group", "size", (F.col("size") - F.col("place")).alias("rest"))
     shared = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
     index = keep(postings.join(shared, "shingle").distinct(), "index")
 

@@ -92,6 +92,28 @@ def test_similar_groups_equal_brute_force(spark):
     assert len({r.doc_id for r in kept.collect()} - {0, 1, 2}) == len(set(group) - {0, 1, 2}) == kept.where("doc_id > 2").count()
 
 
+def test_many_nearly_similar_texts_equal_brute_force(spark):
+    """Made-up copies of a text with two to five words replaced: most pairs lie just below the threshold."""
+    pick = random.Random(5)
+    base = [f"w{i}" for i in range(90)]
+    texts = []
+    for n in range(160):
+        words = list(base)
+        for at in pick.sample(range(90), pick.randint(2, 5)):
+            words[at] = f"x{n}-{at}"
+        texts.append(" ".join(words[: pick.randint(80, 90)]))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(group)
+    got = {r.doc_id: r.component_id for r in similar_groups(frame(spark, texts), 4, 85).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     assert {r.id: r.component_id for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 80: 80, 90: 80}
