@@ -2,7 +2,9 @@
 
 Several rough rules look at a text, and each says good, bad or nothing.  Rules overlap and
 err, so expectation maximisation estimates from their agreement how far each can be
-trusted, and what a text probably is given all that was said about it.  These posterior
+trusted, and what a text probably is given all that was said about it.  Junk is of several
+kinds, each with its own group of overlapping rules: that many rules about signs praise a
+text does not outweigh that its words repeat.  These posterior
 labels train a linear scorer over hashed character patterns, which also judges texts on
 which the rules are silent or split.
 """
@@ -22,6 +24,8 @@ BAD, GOOD, SILENT = 0, 1, 2
 #: No rule is thought to condemn a larger share of good texts.  Without this bound, a kind of junk that
 #: few rules notice would pass for good.
 MOST_FALSE_ALARMS = 0.01
+#: A rule condemns at least this share of the junk of its own kind that it has a say on.
+LEAST_CAUGHT = 0.5
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _SIGNS = np.zeros(256, bool)
@@ -59,6 +63,9 @@ RULES = {
     "short": _between("short", lambda x: 0.2 < x < 0.5, lambda x: x < 0.1, 30),
 }
 
+#: The rules that notice each kind of junk: scattered signs, repeated words, odd word lengths.
+JUNK_KINDS = (("capitals", "signs", "letters", "bare_signs"), ("repeats", "variety"), ("short",))
+
 
 def votes(text: str) -> int:
     """What all rules say, as one number to the base of three."""
@@ -69,22 +76,28 @@ def votes(text: str) -> int:
 def trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that a text is good, for each pattern of votes, by expectation maximisation.
 
-    ``patterns`` has a row per pattern and a column per rule.  At first a text is doubted if any
-    rule says bad; then the rules' accuracies and the texts' labels are estimated in turn.  A silent rule
-    says nothing for or against a text.
+    ``patterns`` has a row per pattern and a column per rule.  A text is good or of one kind of
+    junk.  At first it is doubted if any rule says bad, as the kind that the rule is for; then the
+    rules' accuracies on each kind and the texts' kinds are estimated in turn.  A silent rule says
+    nothing for or against a text.
     """
     says_bad, says_good = ((patterns == v).astype(float) for v in (BAD, GOOD))
-    good = np.where(says_bad.any(1), 0.2, 0.95)
+    own = np.array([[name in kind for name in RULES] for kind in JUNK_KINDS], float)
+    hints = (says_bad @ own.T > 0) + 1e-3
+    good = np.where(says_bad.any(1), 0.2, 0.95)[:, None]
+    kinds = np.hstack((good, (1 - good) * hints / hints.sum(1, keepdims=True)))
+    least = np.vstack((np.zeros(len(RULES)), own * LEAST_CAUGHT))
+    most = np.vstack((np.full(len(RULES), MOST_FALSE_ALARMS), np.ones_like(own)))
     for _ in range(rounds):
-        logs = []
-        for label, most in ((1 - good, 1.0), (good, MOST_FALSE_ALARMS)):
-            bad, fine = ((label * counts) @ x + 1 for x in (says_bad, says_good))  # a vote of each kind is assumed
-            share = np.minimum(bad / (bad + fine), most)
-            logs.append(says_bad @ np.log(share) + says_good @ np.log(1 - share) + np.log(label @ counts + 1))
-        before, good = good, 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
-        if np.abs(good - before).max() < 1e-6:
+        weight = kinds.T * counts
+        bad, fine = weight @ says_bad + 1, weight @ says_good + 1  # a vote of each sort is assumed
+        share = np.clip(bad / (bad + fine), least, most)
+        logs = says_bad @ np.log(share).T + says_good @ np.log(1 - share).T + np.log(weight.sum(1) + 1)
+        before, kinds = kinds, np.exp(logs - logs.max(1, keepdims=True))
+        kinds /= kinds.sum(1, keepdims=True)
+        if np.abs(kinds - before).max() < 1e-6:
             break
-    return good
+    return kinds[:, 0]
 
 
 _SHAPE = np.arange(256, dtype=np.uint64)

@@ -197,6 +197,43 @@ def test_least_edits_and_leaks(spark):
     assert {r.doc_id for r in decontaminate.without_test_items(docs, bench).collect()} == {0, 1}
 
 
+def test_items_found_equal_brute_force(spark):
+    """Every item against every place of every text, by the plain table of edit distances."""
+    r = random.Random(9)
+    items = [prose(i, 9)[:46].strip() for i in range(12)] + ["la lu", "dodo", "(ba)"]
+    texts = [prose(50 + i, 12) for i in range(30)]
+    for i in range(45):
+        letters = list(items[i % 15])
+        for _ in range(i // 15 * 2):
+            letters[r.randrange(len(letters))] = r.choice(["", "z", "zz"])
+        texts.append(f"{prose(i, 3)}{' ' * (i % 2)}{''.join(letters)}{' ' * (i % 3)}{prose(i + 1, 3)}")
+
+    def fewest(item, text):
+        row = [0] * (len(text) + 1)
+        for i, x in enumerate(item, 1):
+            new = [i]
+            for j, y in enumerate(text, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+            row = new
+        return min(row)
+
+    wanted = set()
+    for n, item in enumerate(items):
+        for d, text in enumerate(texts):
+            if len(item) < 40:
+                left, right = (r"(?<!\w)", r"(?!\w)") if item[0].isalpha() else ("", "")
+                edits = 0 if re.search(left + re.escape(item) + right, text) else None
+            else:
+                edits = fewest(item, text)
+            if edits is not None and edits <= len(item) * 0.08:
+                wanted.add((d, n, edits))
+    assert len({e for _, _, e in wanted}) > 2 and any(n > 11 for _, n, _ in wanted)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = frame(spark, texts)
+    assert {(x.doc_id, x.item_id, x.edits) for x in decontaminate.find_test_items(docs, bench).collect()} == wanted
+    assert {x.doc_id for x in decontaminate.without_test_items(docs, bench).collect()} == set(range(len(texts))) - {d for d, _, _ in wanted}
+
+
 def test_toxicity_knows_new_spellings():
     bad = ["blockhead", "numbskull", "dimwit"]  # stand-ins for insults
     texts = [prose(i, 60) + (f" {bad[i % 3]}{'s' * (i % 2)} {prose(-i, 30)}" if i % 4 == 0 else "") for i in range(2000)]
@@ -214,6 +251,15 @@ def test_quality_learns_from_rules(spark):
     assert np.mean(kept[:150]) > 0.97 and np.mean(kept[150:210]) < 0.05 and kept[210:] == [0, 0]
 
 
+def test_rare_kind_of_junk_is_not_outvoted():
+    """Repeated words, which two rules notice and five praise, among far more texts full of signs."""
+    order = list(quality.RULES)
+    votes = lambda bad: [quality.BAD if name in bad else quality.GOOD for name in order]
+    patterns = np.array([votes(()), votes(("signs", "letters", "bare_signs", "capitals")), votes(("signs", "bare_signs")), votes(("repeats", "variety"))])
+    good = quality.trust(patterns, np.array([900.0, 60, 30, 5]))
+    assert good[0] > 0.95 and good[1:].max() < 0.1
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(60, 16))
