@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.llm.components import components
@@ -85,7 +85,11 @@ def _common_shingles(rows: DataFrame, words: int, most: int) -> np.ndarray:
 
 
 def _prefixes(rows: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: a 64-bit digest of its set, the set's size and prefix, and a digest of these two."""
+    """Per document: a 64-bit digest of its set, the set's size and prefix, and a digest of these two.
+
+    Of documents with the same prefix and size, a task gives the prefix once and else null, so that
+    many copies of a text do not make its shingles hot.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(common)
 
     def prefix(found: np.ndarray) -> np.ndarray:
@@ -96,15 +100,21 @@ def _prefixes(rows: DataFrame, words: int, percent: int, common: np.ndarray) ->
         return np.concatenate((found[~is_common], found[is_common]))[:length]
 
     def prefixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        given: set[int] = set()
         for batch in portions(batches):
             sets = [shingle_set(text, words) for text in batch["text"]]
             prefixes = [prefix(x) for x in sets]
+            groups = [digest(np.append(p, np.uint64(len(x)))) for p, x in zip(prefixes, sets, strict=True)]
+            new = []
+            for group in groups:
+                new.append(group not in given)
+                given.add(group)
             yield pd.DataFrame({
                 "id": batch["id"],
                 "set": [digest(x) for x in sets],
                 "size": [len(x) for x in sets],
-                "group": [digest(np.append(p, np.uint64(len(x)))) for p, x in zip(prefixes, sets, strict=True)],
-                "prefix": [x.view("i8") for x in prefixes],
+                "group": groups,
+                "prefix": pd.Series([x.view("i8") if is_new else None for x, is_new in zip(prefixes, new, strict=True)], batch.index, object),
             })
 
     return rows.mapInPandas(prefixed, "id long, set long, size long, group long, prefix array<long>")
@@ -127,29 +137,22 @@ def _shingles(rows: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
         bits = np.unpackbits(shared.value).astype(bool)
         for batch in portions(batches):
             sets = [shingle_set(text, words) for text in batch["text"][bits[batch["id"].to_numpy("i8") % ID_BITS]]]
-            yield pd.DataFrame({"set": [digest(x) for x in sets], "shingles": [x.tobytes() for x in sets]})
+            yield pd.DataFrame({"set": [digest(x) for x in sets], "shingles": pd.Series([x.view("i8") for x in sets], dtype=object)})
 
-    found = rows.where("id is not null").mapInPandas(shingled, "set long, shingles binary")
+    found = rows.where("id is not null").mapInPandas(shingled, "set long, shingles array<long>")
     return keep(found.join(wanted.select("set"), "set").dropDuplicates(["set"]), "shingles")
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets ``a``, ``b`` that are similar."""
 
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(x) + len(y) - len(distinct(np.concatenate((x, y))))
-            return 100 * both >= percent * (len(x) + len(y) - both)
-
-        return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
-
+    both = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    similar = both * (100 + percent) >= (F.size("set_a").cast("long") + F.size("set_b")) * percent
     pairs = keep(pairs, "pairs")
     wanted = members.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("id", "set")
     sets = _shingles(rows, words, keep(wanted, "wanted"))
     side = lambda c: sets.select(F.col("set").alias(c), F.col("shingles").alias(f"set_{c}"))
-    return keep(pairs.join(side("a"), "a").join(side("b"), "b").where(similar("set_a", "set_b")).select("a", "b"), "links")
+    return keep(pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b"), "links")
 
 
 def _may_be_similar(a: Column, b: Column, common: Column, percent: int) -> Column:
@@ -241,10 +244,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     full = found.where("size > 0 and id is not null")
     members = keep(full.groupBy("set", "group", "size").agg(F.min("id").alias("id")), "members")
 
-    postings = full.select(F.posexplode("prefix").alias("place", "shingle"), "group", "size")
+    postings = found.where("size > 0").select(F.posexplode("prefix").alias("place", "shingle"), "group", "size")
     postings = postings.select("shingle", "group", "size", (F.col("size") - F.col("place")).alias("rest"))
-    shared = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    index = keep(postings.join(shared, "shingle").distinct(), "index")
+    everywhere = Window.partitionBy("shingle")
+    shared = postings.select("*", F.min("group").over(everywhere).alias("low"), F.max("group").over(everywhere).alias("high")).where("low < high")
+    index = keep(shared.drop("low", "high").distinct(), "index")
 
     links = _verified(_first_pairs(index, members, percent), rows, members, words, percent)
     others = _other_pairs(index, members, components(links), percent)
