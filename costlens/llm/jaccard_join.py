@@ -213,9 +213,10 @@ def _other_pairs(index: DataFrame, members: DataFrame, joined: DataFrame, percen
     side = lambda c: lists.select("shingle", *(F.col(x).alias(f"{x}_{c}") for x in ("part", "group", "size", "rest")))
     rest, size_a, size_b = F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b")
     parts_meet = (F.col("part_a") < F.col("part_b")) & _reach(rest, *(F.col(x) for x in ("low_a", "high_a", "low_b", "high_b")), percent)
-    met = ends("a").join(ends("b"), "shingle").where(parts_meet).select("shingle", "part_a", "part_b")
+    met = ends("a").join(ends("b"), "shingle").where(parts_meet).select("shingle", "part_a", "part_b", "low_b", "high_b", F.col("rest_b").alias("most_b"))
+    group_meets_part = _reach(F.least("rest_a", "most_b"), size_a, size_a, F.col("low_b"), F.col("high_b"), percent)
     between = (
-        met.join(side("a"), ["shingle", "part_a"]).join(side("b"), ["shingle", "part_b"])
+        met.join(side("a"), ["shingle", "part_a"]).where(group_meets_part).join(side("b"), ["shingle", "part_b"])
         .where(_reach(rest, size_a, size_a, size_b, size_b, percent))
         .select("group_a", "part_a", "group_b", "part_b").distinct()
     )
