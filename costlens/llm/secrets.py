@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from bisect import bisect_right
@@ -135,23 +136,36 @@ def _decoded(text: str, lines: list[tuple[int, int]], most: int) -> tuple[str, s
         data, path = base64.b64decode(coded + "=" * (-len(coded) % 4)), "/base64"
         while (inner := _inflated(data, most)) is not None and inner != data:
             data, path = inner, f"{path}/compressed"
-        return data.decode(), path
+        return _text(data), path
     except (binascii.Error, UnicodeDecodeError):
         return None
 
 
+def _text(data: bytes) -> str:
+    """The text in ``data``: UTF-16 if a byte order mark or every other byte being zero says so, else UTF-8."""
+    if data[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        return data.decode("utf-16")
+    for zeros, encoding in ((data[1::2], "utf-16-le"), (data[::2], "utf-16-be")):
+        if len(data) % 2 == 0 and 2 * zeros.count(0) > len(zeros):
+            return data.decode(encoding)
+    return data.decode()
+
+
 def _inflated(data: bytes, most: int) -> bytes | None:
     """``data`` decompressed if it is a gzip or zlib stream; None if it is neither."""
     if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] != 0x78 or (data[0] << 8 | data[1]) % 31):
         return None
-    stream = zlib.decompressobj(wbits=47)
-    try:
-        out = stream.decompress(data, most)
-    except zlib.error:
-        return None
-    if stream.unconsumed_tail:
-        raise OverflowError
-    return out
+    parts, left = [], most
+    while data:  # a gzip stream can have several members
+        stream = zlib.decompressobj(wbits=47)
+        try:
+            parts.append(stream.decompress(data, max(1, left)))
+        except zlib.error:
+            break
+        if stream.unconsumed_tail:
+            raise OverflowError
+        data, left = stream.unused_data, left - len(parts[-1])
+    return b"".join(parts) if parts else None
 
 
 def scan(text: str, most_inflated: int = 1 << 26) -> tuple[list[tuple[str, int, int, str]], int]:
@@ -173,9 +187,9 @@ def scan(text: str, most_inflated: int = 1 << 26) -> tuple[list[tuple[str, int,
         for kind, a, b in credentials(layer.text):
             found.setdefault((kind, *layer.place(a, b)), layer.path.lstrip("/"))
         if "%" in layer.text:
-            push(_unescaped(layer, URL_ESCAPES, lambda x: bytes.fromhex(x.replace("%", "")).decode(), "url"))
+            push(_unescaped(layer, URL_ESCAPES, lambda x: bytes.fromhex(x.replace("%", "")).decode(errors="replace"), "url"))
         if "\\u" in layer.text:
-            push(_unescaped(layer, UNICODE_ESCAPES, lambda x: bytes.fromhex(x.replace("\\u", "")).decode("utf-16-be"), "unicode"))
+            push(_unescaped(layer, UNICODE_ESCAPES, lambda x: bytes.fromhex(x.replace("\\u", "")).decode("utf-16-be", "replace"), "unicode"))
         for lines in _base64_lines(layer.text):
             # The first or last line may be a plain word; lines outside a run that is a text are tried by themselves.
             n = len(lines)

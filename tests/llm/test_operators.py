@@ -1,6 +1,7 @@
 """Each operator against plain code on small rows made up for the test."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -71,6 +72,18 @@ def test_secrets_in_base64_of_several_lines(pack, end):
         assert [(kind, text[a:b].removesuffix(f"{end}Regards")) for kind, a, b, _ in found] == [("assign", lines)]
 
 
+@pytest.mark.parametrize("coded", [
+    lambda x: base64.b64encode(x.encode("utf-16-le")).decode(),
+    lambda x: base64.b64encode(x.encode("utf-16")).decode(),
+    lambda x: base64.b64encode(gzip.compress(b"first member, ") + gzip.compress(x.encode())).decode(),
+    lambda x: "".join(f"%{b:02X}" for b in b"\xff" + x.encode()),
+])
+def test_secrets_in_less_common_encodings(coded):
+    part = coded('password = "Made0up1Value2"')  # invented for this test
+    found, _ = secrets.scan(f"x {part} y")
+    assert [f[:3] for f in found] == [("assign", 2, 2 + len(part))]
+
+
 def test_similar_groups_equal_brute_force(spark):
     texts = copies()
     for words, percent in ((4, 85), (5, 80)):
