@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from costlens.llm import decontaminate, neighbours, quality, secrets, suffix_sort, toxicity
+from costlens.llm import decontaminate, jaccard_join, neighbours, quality, secrets, suffix_sort, toxicity
 from costlens.llm.components import components
 from costlens.llm.jaccard_join import one_of_each_group, similar_groups
 from costlens.llm.mixing import mix_sources, mixed_documents
@@ -127,6 +127,21 @@ def test_many_nearly_similar_texts_equal_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+def test_sketches_rule_out_only_pairs_that_are_not_similar(spark):
+    random = np.random.default_rng(3)
+    base = random.integers(0, 1 << 63, 900, dtype=np.uint64)
+    sets = [base]
+    for changed in (10, 60, 70, 72, 73, 100, 200, 400, 900):
+        sets.append(np.concatenate((base[changed:], random.integers(0, 1 << 63, changed, dtype=np.uint64))))
+    rows = [(i, len(x), jaccard_join.sketch(x).tolist()) for i, x in enumerate(sets)]
+    members = spark.createDataFrame(rows, "set long, size long, sketch array<long>")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "a long, b long")
+    left = {r.b for r in jaccard_join._not_ruled_out(pairs, members, 85).collect()}
+    similar = {i for i, x in enumerate(sets) if i and 100 * len(np.intersect1d(base, x)) >= 85 * len(np.union1d(base, x))}
+    assert similar == {1, 2, 3, 4}
+    assert similar <= left and not left & {7, 8, 9}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     assert {r.id: r.component_id for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 80: 80, 90: 80}
