@@ -169,8 +169,9 @@ def iterative_clean_baseline(
     the line is recomputed from the remaining moments, and the walk goes on
     only if that value is above the new line.  The walk is a fold
     (``aggregate``) over the series' ``chunk`` highest remaining costs; a
-    series whose chunk is used up continues with its next chunk in another
-    round.  Memory per series is bounded by ``chunk`` and every cost can be
+    series whose chunk is used up first drops all other costs above its current
+    line by one sum, then continues with its next chunk in another round, so the
+    rounds are at most as many as the passes.  Memory per series is bounded by ``chunk`` and every cost can be
     reached.  Moments are exact sums of cents and squared cents.
 
     The chunk is picked with ``row_number() <= chunk``; up to Spark's
@@ -231,10 +232,42 @@ def iterative_clean_baseline(
             F.when(remove, x[CENTS]).otherwise(acc["low"]).alias("low"),
         )
 
+    def below_line(state: DataFrame) -> DataFrame:
+        """``state`` after removing all that is still above the lines of the series that go on."""
+        lines = state.where(~F.col("acc.done")).select(*keys, "cutoff", F.col("acc.line").alias("line"))
+        above = values.join(broadcast_if_small(lines, size), on).where(
+            (F.col(CENTS) <= F.col("cutoff")) & (F.col(CENTS) / F.lit(100.0) > F.col("line"))
+        )
+        sums = above.groupBy(*keys).agg(
+            F.sum("w").alias("w"), F.sum("w1").alias("w1"), F.sum("w2").alias("w2"), F.min(CENTS).alias("least")
+        )
+        acc = F.col("acc")
+        removed = (
+            acc.withField("n", acc["n"] - F.col("w"))
+            .withField("s1", acc["s1"] - F.col("w1"))
+            .withField("s2", acc["s2"] - F.col("w2"))
+            .withField("rem", F.lit(True))
+            .withField("low", F.col("least"))
+        )
+        some = F.col("w").isNotNull()
+        return state.join(sums, on, "left").select(
+            *keys,
+            "rows_total",
+            F.when(some, F.col("least") - 1).otherwise(F.col("cutoff")).alias("cutoff"),
+            F.when(some, removed).otherwise(acc).alias("acc"),
+        )
+
+    first = True
     while True:
         active = state.where(~F.col("acc.done")).select(*keys, "cutoff")
         if active.isEmpty():
             break
+        if not first:
+            nxt, _ = materialize(below_line(state), count=False)
+            state.unpersist()
+            state = nxt
+            active = state.where(~F.col("acc.done")).select(*keys, "cutoff")
+        first = False
         cands = values.join(broadcast_if_small(active, size), on).where(
             F.col("cutoff").isNull() | (F.col(CENTS) <= F.col("cutoff"))
         )

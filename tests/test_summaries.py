@@ -111,3 +111,14 @@ def test_iterative_baseline_continues_across_small_chunks(spark, sf001):
     small = {(r.team, r.resource_category): tuple(r) for r in anomalies.iterative_clean_baseline(facts, chunk=3).collect()}
     whole = {(r.team, r.resource_category): tuple(r) for r in anomalies.iterative_clean_baseline(facts).collect()}
     assert small == whole
+
+
+def test_iterative_baseline_drops_a_long_run_of_outliers_at_once(spark, monkeypatch):
+    rounds = []
+    highest = anomalies.highest_values
+    monkeypatch.setattr(anomalies, "highest_values", lambda *args: rounds.append(1) or highest(*args))
+    costs = [10.0] * 3000 + [10000.0 + i for i in range(60)]
+    rows = [fact("2024-01-01", cost=c, rid=i) for i, c in enumerate(costs)]
+    (got,) = anomalies.iterative_clean_baseline(facts_df(spark, rows), chunk=3).collect()
+    assert (got.rows_kept, got.rows_removed, got.passes, got.clean_mean) == (3000, 60, 1, 10.0)
+    assert len(rounds) <= 3
