@@ -101,13 +101,14 @@ def cost_anomalies(
     joined = attach(rows, stats, series)
     out = flag_anomalies(joined, F.col("m"), F.col("s"), F.col("cost"), warn, critical)
     out = out.select(*by, *_anomaly_columns(keys))
-    if sort:
-        # the sort samples its input first: dealt out, the few rows found are read again, not the facts
-        out = out.repartition(*series).orderBy(
-            F.col("cost").desc(),
-            *[F.col(c).asc_nulls_last() for c in (*by, "date", *keys, "resource_name")],
-        )
-    return out
+    # the sort samples its input first: dealt out, the few rows found are read again, not the facts
+    return highest_first(out.repartition(*series), keys, by) if sort else out
+
+
+def highest_first(found: DataFrame, keys: Sequence[str] = SERIES, by: Sequence[str] = ()) -> DataFrame:
+    """Anomalies sorted by cost, highest first; ties by their other columns."""
+    ties = [F.col(c).asc_nulls_last() for c in (*by, "date", *keys, "resource_name")]
+    return found.orderBy(F.col("cost").desc(), *ties)
 
 
 def _anomaly_columns(keys: Sequence[str]) -> list[str]:

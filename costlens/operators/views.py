@@ -288,7 +288,7 @@ def _daily_spend(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     facts = with_cents(facts)
     return facts.groupBy(*by, "date").agg(
         money_sum().alias("total_daily_spend"),
-        F.count(F.lit(1)).alias("resource_count"),
+        row_count(facts).alias("resource_count"),
     )
 
 

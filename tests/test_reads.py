@@ -2,7 +2,7 @@
 
 import pytest
 
-from costlens.plans import jobs
+from costlens.plans import jobs, refresh
 
 #: Reports and the most reads each may take; anomalies need one for the baseline and one for the rows.
 READS = {
@@ -21,16 +21,33 @@ READS = {
 }
 
 
-@pytest.mark.parametrize("name", READS)
-def test_reads_of_the_cost_table(spark, sf001, monkeypatch, name):
-    read = spark.sparkContext.accumulator(0)
-    facts = jobs.cost_facts(spark, sf001)
+def counting(facts, read):
+    """``facts``, with the rows that are read from it added to ``read``."""
 
     def counted(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    monkeypatch.setattr(jobs, "cost_facts", lambda *_: facts.mapInArrow(counted, facts.schema))
+    return facts.mapInArrow(counted, facts.schema)
+
+
+@pytest.mark.parametrize("name", READS)
+def test_reads_of_the_cost_table(spark, sf001, monkeypatch, name):
+    read = spark.sparkContext.accumulator(0)
+    facts = jobs.cost_facts(spark, sf001)
+    monkeypatch.setattr(jobs, "cost_facts", lambda *_: counting(facts, read))
     getattr(jobs, name)(spark, sf001).collect()
     assert 0 < read.value <= READS[name] * facts.count()
+
+
+def test_refresh_reads_its_snapshot_three_times_for_all_reports(spark, sf001, monkeypatch, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    records, opened = jobs.cost_records(spark, sf001), refresh.read_snapshot
+    monkeypatch.setattr(refresh, "read_snapshot", lambda *where: counting(opened(*where), read))
+    made = {r.artifact for r in refresh.nightly_refresh(spark, records, str(tmp_path / "run")).collect()}
+    assert made == {"cost_table", *refresh.REPORTS}
+    assert 0 < read.value <= 3 * records.count()
+    before = read.value
+    refresh.nightly_refresh(spark, records, str(tmp_path / "run")).collect()
+    assert read.value == before
