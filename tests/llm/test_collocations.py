@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from costlens.llm import collocations as module
@@ -61,3 +62,16 @@ def test_collocations_match_plain_counting(spark, monkeypatch, bits, held):
 
 def test_collocations_of_nothing(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_each_different_pair_is_judged_once():
+    judged = []
+
+    def is_frequent(pairs):
+        judged.extend(pairs.to_pylist())
+        return np.array([p != b"c a" for p in judged])
+
+    words = module._words([b"A b c " * 1000, b"a b. c"])
+    found = {(size, p): n for size, phrases, counts in module._phrases(words, len(words), range(3, 5), is_frequent) for p, n in zip(phrases.to_pylist(), counts.tolist())}
+    assert sorted(judged) == [b"a b", b"b c", b"c a"]
+    assert found == {(3, b"a b c"): 1000}
