@@ -12,22 +12,25 @@ from costlens.llm.jaccard_join import one_of_each_group
 from costlens.llm.jobs import END_ID, tokenizer_file
 from costlens.llm.mixing import mixed_documents
 from costlens.llm.quality import keep_prose
-from costlens.llm.storage import keep
+from costlens.llm.storage import keep, limit_batches
 from costlens.llm.token_files import write_token_files
 
 
 def prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier takes for prose."""
+    limit_batches(spark)
     return keep_prose(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
+    limit_batches(spark)
     return one_of_each_group(docs)
 
 
 def untested(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no item of the benchmark."""
+    limit_batches(spark)
     return without_test_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
@@ -38,6 +41,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each document lies in the token files."""
+    limit_batches(spark)
     return write_token_files(docs, tokenizer_file(), END_ID).read(spark).withColumnRenamed("id", "doc_id")
 
 

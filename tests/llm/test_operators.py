@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from costlens.llm import decontaminate, jaccard_join, neighbours, quality, secrets, suffix_sort, toxicity
+from costlens.llm import decontaminate, jaccard_join, neighbours, quality, secrets, suffix_sort, token_files, toxicity
 from costlens.llm.components import components
 from costlens.llm.jaccard_join import one_of_each_group, similar_groups
 from costlens.llm.mixing import mix_sources, mixed_documents
@@ -197,6 +197,18 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_encoder_forgets_late_pieces_first(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(token_files, "MOST_KNOWN", 60)
+    encoder, tokenizer = token_files.Encoder(path, 2), Tokenizer.from_file(path)
+    texts = ["early", *(" ".join(f"made{i}up{j}" for j in range(10)) for i in range(40)), "early"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert len(encoder.known) <= 80
+    assert next(iter(encoder.known)) == "early"
+
+
+
 def test_urls(spark):
     urls = {"http://A.x.net/en/": "block", "https://example.net/en/1": "allow", "http://knet/casino": "block", "http://q.org/casinos": "allow",
             "http://q.org/free-bets": "block", "http://q.org/free/free": "allow", None: "allow", "casino": "block"}
