@@ -127,6 +127,24 @@ def test_many_nearly_similar_texts_equal_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+def test_a_passage_spread_thinly_over_many_texts_is_common(spark):
+    """Made-up texts, one to a task, that share a passage and are otherwise different."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = spark.range(0, 12, 1, 12).selectExpr(f"concat_ws(' ', '{passage}', transform(sequence(1, 60), i -> concat('t', id, '-', i))) as text")
+    shingles, steps = jaccard_join._common_shingles(texts, 4, 85, 1 << 10)
+    smallest = [x for x in jaccard_join.shingle_set(passage, 4).tolist() if x < 0.22 * 2**64]
+    assert smallest and shingles.tolist() == smallest
+    assert set(steps.tolist()) == {int(8 * np.log2(12))}
+
+
+def test_texts_are_paired_where_they_first_meet(spark):
+    """Two made-up groups that share all but the first of 30 shingles, in different parts."""
+    rows = [(shingle, group, 100, 100 - shingle, group) for group in (101, 102) for shingle in range(30) if shingle or group == 101]
+    lists = jaccard_join._with_earlier(spark.createDataFrame(rows, "shingle long, group long, size long, rest long, part long"))
+    earlier = {(r.group, r.shingle): set(r.earlier) for r in lists.collect()}
+    assert [s for s in range(1, 30) if not earlier[101, s] & earlier[102, s]] == [1]
+
+
 def test_sketches_rule_out_only_pairs_that_are_not_similar(spark):
     random = np.random.default_rng(3)
     base = random.integers(0, 1 << 63, 900, dtype=np.uint64)
